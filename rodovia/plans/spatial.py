@@ -1,3 +1,153 @@
-def highway_segment_chains(spark, d): raise NotImplementedError
-def accident_hotspot_clusters(spark, d): raise NotImplementedError
-HIGHWAY_SEGMENT_CHAINS_SQL = ""
+"""Where accidents concentrate: chains along highways and hotspots on the map.
+
+Both jobs first reduce the rows to their distinct places (a kilometre mark of
+a highway, or a grid cell), with counts and deaths summed in a partial
+aggregate. The number of places is bounded by geography, not by the number
+of accidents, so the windows and joins that follow work on a small table even
+when one highway or one town holds a large share of all rows.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rodovia.plans.accidents import SILVER_SQL, accidents_silver
+from rodovia.plans.audits import LATITUDE_RANGE, LONGITUDE_RANGE
+
+log = logging.getLogger(__name__)
+
+CHAIN_GAP_KM = 1.0
+CELL_DEGREES = 0.05
+MIN_CELL_ACCIDENTS = 3
+MAX_ROUNDS = 200
+
+
+def segment_chains(silver: DataFrame, gap: float = CHAIN_GAP_KM) -> DataFrame:
+    """Chains of accidents along each state's highway, consecutive marks at most ``gap`` km apart.
+
+    Rows are reduced to one per (state, highway, mark) before sorting, so a
+    window group is as large as the number of distinct marks of a highway.
+    """
+    marks = (
+        silver.where(F.col("UF").isNotNull() & F.col("br").isNotNull() & F.col("km").isNotNull())
+        .groupBy("UF", "br", "km")
+        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("mortos"), F.lit(0)).alias("m"))
+    )
+    w = Window.partitionBy("UF", "br").orderBy("km")
+    step = F.col("km").cast("double") - F.lag(F.col("km").cast("double")).over(w)
+    starts = F.when(step.isNull() | (step > gap), 1).otherwise(0)
+    chained = marks.withColumn("_novo", starts).withColumn(
+        "_cadeia", F.sum("_novo").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return chained.groupBy("UF", "br", "_cadeia").agg(
+        F.min("km").alias("inicio_km"),
+        F.max("km").alias("fim_km"),
+        F.sum("n").cast("bigint").alias("acidentes"),
+        F.sum("m").cast("bigint").alias("mortos"),
+    ).drop("_cadeia")
+
+
+def _cells(silver: DataFrame, size: float) -> DataFrame:
+    lat, lon = F.col("latitude"), F.col("longitude")
+    inside = lat.between(*LATITUDE_RANGE) & lon.between(*LONGITUDE_RANGE)
+    return (
+        silver.where(lat.isNotNull() & lon.isNotNull() & inside)
+        .groupBy(F.floor(lat / size).alias("cy"), F.floor(lon / size).alias("cx"))
+        .agg(
+            F.count(F.lit(1)).alias("acidentes"),
+            F.coalesce(F.sum("mortos"), F.lit(0)).alias("mortos"),
+            F.sum(lat).alias("_slat"),
+            F.sum(lon).alias("_slon"),
+        )
+        .withColumn("celula", F.concat_ws(":", "cy", "cx"))
+    )
+
+
+def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Label each node with the least node id of its connected component.
+
+    Labels spread one hop per round along ``edges`` (``src``, ``dst``) until
+    none changes. Each round is checkpointed to the session's checkpoint
+    folder, so the lineage stays short and a lost executor recomputes one
+    round only. Only the count of changed labels reaches the driver.
+    """
+    labels = nodes.select("id", F.col("id").alias("rotulo")).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        offered = (
+            edges.join(labels.withColumnRenamed("id", "dst"), "dst")
+            .groupBy("src")
+            .agg(F.min("rotulo").alias("oferta"))
+            .withColumnRenamed("src", "id")
+        )
+        nxt = labels.join(offered, "id", "left").select(
+            "id",
+            F.least("rotulo", F.coalesce("oferta", "rotulo")).alias("rotulo"),
+            (F.col("oferta") < F.col("rotulo")).alias("_mudou"),
+        ).checkpoint(eager=True)
+        moved = nxt.where(F.col("_mudou")).count()
+        labels = nxt.drop("_mudou")
+        if moved == 0:
+            return labels
+    log.warning("labels still moving after %d rounds", max_rounds)
+    return labels
+
+
+def hotspots(silver: DataFrame, size: float = CELL_DEGREES, min_accidents: int = MIN_CELL_ACCIDENTS) -> DataFrame:
+    """Hotspot clusters: connected groups of dense grid cells.
+
+    Coordinates inside the country are snapped to cells of ``size`` degrees;
+    a cell with at least ``min_accidents`` accidents is dense, and dense cells
+    that touch (edges or corners) form one hotspot. Each hotspot reports its
+    accident-weighted centre, extent, accidents and deaths, ranked by deaths.
+    """
+    cells = _cells(silver, size)
+    dense = cells.where(F.col("acidentes") >= min_accidents).checkpoint(eager=True)
+    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1) if dy or dx])
+    around = dense.select("celula", "cy", "cx", F.explode(offsets).alias("o")).select(
+        F.col("celula").alias("src"),
+        F.concat_ws(":", F.col("cy") + F.col("o.dy"), F.col("cx") + F.col("o.dx")).alias("dst"),
+    )
+    edges = around.join(dense.select(F.col("celula").alias("dst")), "dst").select("src", "dst")
+    labels = connected_labels(dense.select(F.col("celula").alias("id")), edges)
+    grouped = dense.join(labels.withColumnRenamed("id", "celula"), "celula").groupBy("rotulo").agg(
+        F.count(F.lit(1)).alias("celulas"),
+        F.sum("acidentes").cast("bigint").alias("acidentes"),
+        F.sum("mortos").cast("bigint").alias("mortos"),
+        (F.sum("_slat") / F.sum("acidentes")).alias("latitude"),
+        (F.sum("_slon") / F.sum("acidentes")).alias("longitude"),
+        F.round(F.min("cy") * size, 6).alias("lat_min"),
+        F.round((F.max("cy") + 1) * size, 6).alias("lat_max"),
+        F.round(F.min("cx") * size, 6).alias("lon_min"),
+        F.round((F.max("cx") + 1) * size, 6).alias("lon_max"),
+    )
+    order = [F.desc("mortos"), F.desc("acidentes"), F.asc("rotulo")]
+    return grouped.select(
+        F.row_number().over(Window.orderBy(*order)).alias("hotspot"),
+        "latitude", "longitude", "lat_min", "lat_max", "lon_min", "lon_max",
+        "celulas", "acidentes", "mortos",
+    )
+
+
+def highway_segment_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_chains(accidents_silver(spark, data_dir))
+
+
+def accident_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hotspots(accidents_silver(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over a view named acidentes).
+HIGHWAY_SEGMENT_CHAINS_SQL = f"""
+WITH k AS (SELECT "UF", br, km, count(*) AS n, coalesce(sum(mortos), 0) AS m FROM ({SILVER_SQL}) AS s
+           WHERE "UF" IS NOT NULL AND br IS NOT NULL AND km IS NOT NULL GROUP BY ALL),
+f AS (SELECT *, CASE WHEN lag(km) OVER w IS NULL
+                       OR CAST(km AS DOUBLE) - CAST(lag(km) OVER w AS DOUBLE) > {CHAIN_GAP_KM}
+                     THEN 1 ELSE 0 END AS novo
+      FROM k WINDOW w AS (PARTITION BY "UF", br ORDER BY km)),
+c AS (SELECT *, sum(novo) OVER (PARTITION BY "UF", br ORDER BY km ROWS UNBOUNDED PRECEDING) AS cadeia FROM f)
+SELECT "UF", br, min(km) AS inicio_km, max(km) AS fim_km, CAST(sum(n) AS BIGINT) AS acidentes,
+       CAST(sum(m) AS BIGINT) AS mortos
+FROM c GROUP BY "UF", br, cadeia"""
