@@ -222,11 +222,18 @@ def bronze_to_silver_layer(
         F.count_if(qcol(LABEL_COLUMN) == F.lit(NA)).alias("na_restantes"),
     )
     write_partitioned(rows, silver_path, SILVER_KEYS, compression="snappy")
-    metrics = dict(seen.get)
+    published = read_layer(spark, silver_path, silver_schema(raw_columns), require_complete=True)
+    try:
+        metrics = dict(seen.get)
+    except Exception:
+        # A plan that Spark proved empty never runs, so nothing was observed.
+        metrics = published.agg(
+            F.count(F.lit(1)).alias("linhas_silver"),
+            F.count_if(qcol(LABEL_COLUMN) == F.lit(NA)).alias("na_restantes"),
+        ).first().asDict()
     if metrics.get("na_restantes", 0):
         raise RuntimeError(f"{metrics['na_restantes']} 'NA' labels left in silver")
     log.info("silver written to %s: %s", silver_path, metrics)
-    published = read_layer(spark, silver_path, silver_schema(raw_columns), require_complete=True)
     return published, metrics
 
 

@@ -14,23 +14,27 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rodovia.functions import FATAL, INJURED, NO_VICTIMS
 from rodovia.operators.ranking import rank_by_value
 from rodovia.plans.accidents import LABEL_COLUMN, SILVER_SQL, accidents_silver
 
-ROWS = F.count(F.lit(1))
 TOP_SEGMENTS = 20
 SEGMENT_KM = 10
 TOP_TOWNS = 5
 TOP_CAUSES = 10
 
 
+def _rows() -> Column:
+    return F.count(F.lit(1))
+
+
 def _deaths() -> Column:
     return F.coalesce(F.sum("mortos"), F.lit(0)).cast("bigint")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fold_spelling(s: pd.Series) -> pd.Series:
     """Unicode NFC, surrounding white space removed, lower case."""
     return s.map(lambda x: unicodedata.normalize("NFC", x).strip().lower(), na_action="ignore")
@@ -38,7 +42,7 @@ def fold_spelling(s: pd.Series) -> pd.Series:
 
 def year_state_totals(silver: DataFrame) -> DataFrame:
     return silver.groupBy("ano", "UF").agg(
-        ROWS.alias("acidentes"),
+        _rows().alias("acidentes"),
         F.sum("mortos").cast("bigint").alias("mortos"),
         F.sum("feridos").cast("bigint").alias("feridos"),
         F.sum("pessoas").cast("bigint").alias("pessoas"),
@@ -46,14 +50,14 @@ def year_state_totals(silver: DataFrame) -> DataFrame:
 
 
 def severity_mix(silver: DataFrame) -> DataFrame:
-    counts = silver.groupBy("ano", LABEL_COLUMN).agg(ROWS.alias("acidentes"))
+    counts = silver.groupBy("ano", LABEL_COLUMN).agg(_rows().alias("acidentes"))
     year_total = F.sum("acidentes").over(Window.partitionBy("ano"))
     return counts.withColumn("parcela", F.col("acidentes") / year_total)
 
 
 def highway_fatality_rate(silver: DataFrame) -> DataFrame:
     agg = silver.where(F.col("br").isNotNull()).groupBy("br").agg(
-        ROWS.alias("acidentes"),
+        _rows().alias("acidentes"),
         F.sum("mortos").cast("bigint").alias("mortos"),
         F.sum("pessoas").cast("bigint").alias("pessoas"),
     )
@@ -71,7 +75,7 @@ def deadliest_segments(silver: DataFrame, top: int = TOP_SEGMENTS, width: int =
     agg = (
         silver.where(F.col("UF").isNotNull() & F.col("br").isNotNull() & F.col("km").isNotNull())
         .groupBy("UF", "br", seg.alias("trecho"))
-        .agg(_deaths().alias("mortos"), ROWS.alias("acidentes"))
+        .agg(_deaths().alias("mortos"), _rows().alias("acidentes"))
     )
     order = [F.desc("mortos"), F.desc("acidentes"), F.asc("UF"), F.asc("br"), F.asc("trecho")]
     best = agg.orderBy(*order).limit(top)
@@ -86,13 +90,13 @@ def hourly(silver: DataFrame) -> DataFrame:
     return (
         silver.where(F.col("data_horario").isNotNull())
         .groupBy(hour.alias("hora"))
-        .agg(ROWS.alias("acidentes"), F.sum("mortos").cast("bigint").alias("mortos"))
+        .agg(_rows().alias("acidentes"), F.sum("mortos").cast("bigint").alias("mortos"))
     )
 
 
 def weekday_phase(silver: DataFrame) -> DataFrame:
     return silver.groupBy(F.lower(F.trim("dia_semana")).alias("dia_semana"), "fase_dia").agg(
-        ROWS.alias("acidentes")
+        _rows().alias("acidentes")
     )
 
 
@@ -103,7 +107,7 @@ def type_counts(silver: DataFrame) -> DataFrame:
     spellings go through the Python normalisation, then merge per type.
     """
     per_spelling = silver.groupBy("tipo_acidente").agg(
-        ROWS.alias("acidentes"), F.sum("mortos").alias("mortos")
+        _rows().alias("acidentes"), F.sum("mortos").alias("mortos")
     )
     return per_spelling.groupBy(fold_spelling("tipo_acidente").alias("tipo")).agg(
         F.sum("acidentes").cast("bigint").alias("acidentes"), F.sum("mortos").cast("bigint").alias("mortos")
@@ -112,7 +116,7 @@ def type_counts(silver: DataFrame) -> DataFrame:
 
 def cause_ranking(silver: DataFrame) -> DataFrame:
     agg = silver.groupBy("causa_acidente").agg(
-        ROWS.alias("acidentes"), F.count_if(F.col("mortos") > 0).alias("com_mortes")
+        _rows().alias("acidentes"), F.count_if(F.col("mortos") > 0).alias("com_mortes")
     )
     agg = agg.withColumn("parcela", F.col("com_mortes") / F.col("acidentes"))
     return rank_by_value(agg, "parcela", "posicao")
@@ -124,7 +128,7 @@ def month_index(year: Column, month: Column) -> Column:
 
 def monthly_state(silver: DataFrame) -> DataFrame:
     return silver.groupBy("ano", F.month("data_inversa").alias("mes"), "UF").agg(
-        ROWS.alias("acidentes"), _deaths().alias("mortos")
+        _rows().alias("acidentes"), _deaths().alias("mortos")
     )
 
 
@@ -145,7 +149,7 @@ def state_rank_per_year(silver: DataFrame) -> DataFrame:
 
 
 def top_towns(silver: DataFrame, top: int = TOP_TOWNS) -> DataFrame:
-    agg = silver.groupBy("UF", F.upper(F.trim("municipio")).alias("municipio")).agg(ROWS.alias("acidentes"))
+    agg = silver.groupBy("UF", F.upper(F.trim("municipio")).alias("municipio")).agg(_rows().alias("acidentes"))
     w = Window.partitionBy("UF").orderBy(F.desc("acidentes"), F.asc("municipio"))
     ranked = agg.withColumn("posicao", F.row_number().over(w))
     return ranked.where(F.col("posicao") <= top).select("UF", "posicao", "municipio", "acidentes")
@@ -178,14 +182,14 @@ def highway_rollup(silver: DataFrame) -> DataFrame:
     agg = (
         silver.where(F.col("br").isNotNull())
         .rollup("br", "UF")
-        .agg(F.grouping_id().alias("_g"), ROWS.alias("acidentes"), _deaths().alias("mortos"))
+        .agg(F.grouping_id().alias("_g"), _rows().alias("acidentes"), _deaths().alias("mortos"))
     )
     level = F.when(F.col("_g") == 0, "br_uf").when(F.col("_g") == 1, "br").otherwise("total")
     return agg.select(level.alias("nivel"), "br", "UF", "acidentes", "mortos")
 
 
 def vehicles_histogram(silver: DataFrame) -> DataFrame:
-    agg = silver.groupBy("veiculos").agg(ROWS.alias("acidentes"), _deaths().alias("mortos"))
+    agg = silver.groupBy("veiculos").agg(_rows().alias("acidentes"), _deaths().alias("mortos"))
     total = F.sum("acidentes").over(Window.partitionBy())
     return agg.withColumn("parcela", F.col("acidentes") / total)
 
@@ -205,7 +209,7 @@ def km_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
     agg = (
         silver.where(F.col("br").isNotNull() & F.col("km").isNotNull())
         .groupBy("br")
-        .agg(ROWS.alias("acidentes"), q.alias("_q"))
+        .agg(_rows().alias("acidentes"), q.alias("_q"))
     )
     return agg.select("br", "acidentes", F.col("_q")[0].alias("mediana"), F.col("_q")[1].alias("p90"))
 
@@ -217,7 +221,7 @@ def top_causes(silver: DataFrame, top: int = TOP_CAUSES) -> DataFrame:
     taken per task and merged, so no task sees more than ``top`` rows per
     upstream task.
     """
-    counts = silver.groupBy("causa_acidente").agg(ROWS.alias("acidentes"))
+    counts = silver.groupBy("causa_acidente").agg(_rows().alias("acidentes"))
     return counts.orderBy(F.desc("acidentes"), F.asc("causa_acidente")).limit(top)
 
 
