@@ -18,7 +18,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -210,29 +210,18 @@ def bronze_to_silver_layer(
     """Read a bronze layer with its known schema and write the silver layer.
 
     Silver is Snappy Parquet partitioned by year and replaces the whole
-    table. The count of ``NA`` labels left after the fill is observed during
-    the write itself, with no second pass, and must be 0.
+    table. The count of ``NA`` labels left after the fill must be 0; it is
+    read back from the written table, where the label filter is pushed into
+    the Parquet scan and only that one column is read.
     """
     check_not_inside(silver_path, [bronze_path])
     bronze = read_layer(spark, bronze_path, bronze_schema(raw_columns), require_complete=True)
-    seen = Observation("silver")
-    rows = silver(bronze).observe(
-        seen,
-        F.count(F.lit(1)).alias("linhas_silver"),
-        F.count_if(qcol(LABEL_COLUMN) == F.lit(NA)).alias("na_restantes"),
-    )
-    write_partitioned(rows, silver_path, SILVER_KEYS, compression="snappy")
+    write_partitioned(silver(bronze), silver_path, SILVER_KEYS, compression="snappy")
     published = read_layer(spark, silver_path, silver_schema(raw_columns), require_complete=True)
-    try:
-        metrics = dict(seen.get)
-    except Exception:
-        # A plan that Spark proved empty never runs, so nothing was observed.
-        metrics = published.agg(
-            F.count(F.lit(1)).alias("linhas_silver"),
-            F.count_if(qcol(LABEL_COLUMN) == F.lit(NA)).alias("na_restantes"),
-        ).first().asDict()
-    if metrics.get("na_restantes", 0):
-        raise RuntimeError(f"{metrics['na_restantes']} 'NA' labels left in silver")
+    na_left = published.where(qcol(LABEL_COLUMN) == F.lit(NA)).count()
+    metrics = {"na_restantes": na_left}
+    if na_left:
+        raise RuntimeError(f"{na_left} 'NA' labels left in silver")
     log.info("silver written to %s: %s", silver_path, metrics)
     return published, metrics
 

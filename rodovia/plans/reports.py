@@ -167,15 +167,16 @@ def weather_crosstab(silver: DataFrame) -> DataFrame:
 
 
 def year_over_year(silver: DataFrame) -> DataFrame:
+    """Deaths per state and year, with the previous year's and the relative change.
+
+    The previous year comes from a ``lag`` over the small per-state yearly
+    table, kept only when it is exactly the year before.
+    """
     cur = silver.groupBy("UF", "ano").agg(_deaths().alias("mortos"))
-    prev = cur.select(
-        F.col("UF").alias("_uf"), (F.col("ano") + 1).alias("_ano"), F.col("mortos").alias("mortos_anterior")
-    )
-    joined = cur.join(
-        prev, cur["UF"].eqNullSafe(prev["_uf"]) & (cur["ano"] == prev["_ano"]), "left"
-    ).drop("_uf", "_ano")
+    w = Window.partitionBy("UF").orderBy("ano")
+    prev = F.when(F.lag("ano").over(w) == F.col("ano") - 1, F.lag("mortos").over(w))
     change = F.try_divide(F.col("mortos") - F.col("mortos_anterior"), F.col("mortos_anterior"))
-    return joined.withColumn("variacao", change.cast("double"))
+    return cur.withColumn("mortos_anterior", prev).withColumn("variacao", change.cast("double"))
 
 
 def highway_rollup(silver: DataFrame) -> DataFrame:

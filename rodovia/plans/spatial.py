@@ -9,20 +9,15 @@ when one highway or one town holds a large share of all rows.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rodovia.plans.accidents import SILVER_SQL, accidents_silver
 from rodovia.plans.audits import LATITUDE_RANGE, LONGITUDE_RANGE
 
-log = logging.getLogger(__name__)
-
 CHAIN_GAP_KM = 1.0
 CELL_DEGREES = 0.05
 MIN_CELL_ACCIDENTS = 3
-MAX_ROUNDS = 200
 
 
 def segment_chains(silver: DataFrame, gap: float = CHAIN_GAP_KM) -> DataFrame:
@@ -66,68 +61,61 @@ def _cells(silver: DataFrame, size: float) -> DataFrame:
     )
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label each node with the least node id of its connected component.
-
-    Labels spread one hop per round along ``edges`` (``src``, ``dst``) until
-    none changes. Each round is checkpointed to the session's checkpoint
-    folder, so the lineage stays short and a lost executor recomputes one
-    round only. Only the count of changed labels reaches the driver.
-    """
-    labels = nodes.select("id", F.col("id").alias("rotulo")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = (
-            edges.join(labels.withColumnRenamed("id", "dst"), "dst")
-            .groupBy("src")
-            .agg(F.min("rotulo").alias("oferta"))
-            .withColumnRenamed("src", "id")
-        )
-        nxt = labels.join(offered, "id", "left").select(
-            "id",
-            F.least("rotulo", F.coalesce("oferta", "rotulo")).alias("rotulo"),
-            (F.col("oferta") < F.col("rotulo")).alias("_mudou"),
-        ).checkpoint(eager=True)
-        moved = nxt.where(F.col("_mudou")).count()
-        labels = nxt.drop("_mudou")
-        if moved == 0:
-            return labels
-    log.warning("labels still moving after %d rounds", max_rounds)
-    return labels
+def _neighbourhood() -> F.Column:
+    """The 3 x 3 block of cell offsets around a cell, itself included."""
+    return F.array(
+        *[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
+    )
 
 
 def hotspots(silver: DataFrame, size: float = CELL_DEGREES, min_accidents: int = MIN_CELL_ACCIDENTS) -> DataFrame:
-    """Hotspot clusters: connected groups of dense grid cells.
-
-    Coordinates inside the country are snapped to cells of ``size`` degrees;
-    a cell with at least ``min_accidents`` accidents is dense, and dense cells
-    that touch (edges or corners) form one hotspot. Each hotspot reports its
-    accident-weighted centre, extent, accidents and deaths, ranked by deaths.
+    """Hotspots: dense grid cells that are local peaks, with their 3 x 3 neighbourhood.
+
+    Coordinates inside the country are snapped to cells of ``size``
+    degrees. Every cell sends its counts to the nine cells of its 3 x 3
+    block, so one aggregate gives each cell its neighbourhood totals and its
+    busiest neighbour. A cell is a hotspot when it has at least
+    ``min_accidents`` accidents and no neighbour has more (ties go to the
+    smaller cell key). Each hotspot reports the accident-weighted centre of
+    its block, the block's extent, accidents and deaths, ranked by deaths.
+    Everything runs on per-cell rows, whose number is bounded by the map.
     """
     cells = _cells(silver, size)
-    dense = cells.where(F.col("acidentes") >= min_accidents).checkpoint(eager=True)
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1) if dy or dx])
-    around = dense.select("celula", "cy", "cx", F.explode(offsets).alias("o")).select(
-        F.col("celula").alias("src"),
-        F.concat_ws(":", F.col("cy") + F.col("o.dy"), F.col("cx") + F.col("o.dx")).alias("dst"),
+    spread = cells.select(
+        "cy", "cx", "celula", "acidentes", "mortos", "_slat", "_slon", F.explode(_neighbourhood()).alias("o")
+    ).select(
+        (F.col("cy") + F.col("o.dy")).alias("ty"),
+        (F.col("cx") + F.col("o.dx")).alias("tx"),
+        ((F.col("o.dy") == 0) & (F.col("o.dx") == 0)).alias("_self"),
+        "celula", "acidentes", "mortos", "_slat", "_slon",
     )
-    edges = around.join(dense.select(F.col("celula").alias("dst")), "dst").select("src", "dst")
-    labels = connected_labels(dense.select(F.col("celula").alias("id")), edges)
-    grouped = dense.join(labels.withColumnRenamed("id", "celula"), "celula").groupBy("rotulo").agg(
+    rival = F.when(~F.col("_self"), F.struct(F.col("acidentes"), F.col("celula")))
+    blocks = spread.groupBy("ty", "tx").agg(
+        F.max(F.when(F.col("_self"), F.col("acidentes"))).alias("proprio"),
+        F.max(F.when(F.col("_self"), F.col("celula"))).alias("celula"),
+        F.max(rival).alias("vizinho"),
         F.count(F.lit(1)).alias("celulas"),
         F.sum("acidentes").cast("bigint").alias("acidentes"),
         F.sum("mortos").cast("bigint").alias("mortos"),
         (F.sum("_slat") / F.sum("acidentes")).alias("latitude"),
         (F.sum("_slon") / F.sum("acidentes")).alias("longitude"),
-        F.round(F.min("cy") * size, 6).alias("lat_min"),
-        F.round((F.max("cy") + 1) * size, 6).alias("lat_max"),
-        F.round(F.min("cx") * size, 6).alias("lon_min"),
-        F.round((F.max("cx") + 1) * size, 6).alias("lon_max"),
     )
-    order = [F.desc("mortos"), F.desc("acidentes"), F.asc("rotulo")]
-    return grouped.select(
+    beats = F.struct(F.col("proprio"), F.col("celula")) > F.col("vizinho")
+    peaks = blocks.where(
+        (F.col("proprio") >= min_accidents) & (F.col("vizinho").isNull() | beats)
+    )
+    order = [F.desc("mortos"), F.desc("acidentes"), F.asc("celula")]
+    return peaks.select(
         F.row_number().over(Window.orderBy(*order)).alias("hotspot"),
-        "latitude", "longitude", "lat_min", "lat_max", "lon_min", "lon_max",
-        "celulas", "acidentes", "mortos",
+        "latitude",
+        "longitude",
+        F.round((F.col("ty") - 1) * size, 6).alias("lat_min"),
+        F.round((F.col("ty") + 2) * size, 6).alias("lat_max"),
+        F.round((F.col("tx") - 1) * size, 6).alias("lon_min"),
+        F.round((F.col("tx") + 2) * size, 6).alias("lon_max"),
+        "celulas",
+        "acidentes",
+        "mortos",
     )
 
 

@@ -108,7 +108,7 @@ def test_rank_by_value_equals_window_rank(spark):
 
 
 def test_hotspots_match_brute_force(spark):
-    # Invented coordinates: two touching dense cells, one far dense cell, and sparse noise.
+    # Invented coordinates: a busy cell beside a quieter dense one, one far dense cell, and noise.
     pts = [(-23.51, -46.61)] * 3 + [(-23.56, -46.61)] * 4 + [(-10.01, -40.01)] * 3 + [(-5.0, -60.0), (-15.0, -50.0)]
     df = spark.createDataFrame([(lat, lon, 1) for lat, lon in pts], "latitude double, longitude double, mortos int")
     got = spatial.hotspots(df, size=0.05, min_accidents=3).collect()
