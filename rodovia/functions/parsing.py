@@ -49,8 +49,11 @@ def lenient_int(c: ColumnOrName) -> Column:
     fit in 32 bits give NULL.
     """
     t = F.trim(_col(c).cast("string"))
-    return F.when(t.rlike(FRACTION_ONLY), F.lit(0)).otherwise(
-        F.regexp_extract(t, INTEGER_PART, 1).try_cast("int")
+    # Plain integers, by far the most common text, take the first branch and
+    # one pattern match; coalesce evaluates the second only when needed.
+    return F.coalesce(
+        F.regexp_extract(t, INTEGER_PART, 1).try_cast("int"),
+        F.when(t.rlike(FRACTION_ONLY), F.lit(0)),
     )
 
 

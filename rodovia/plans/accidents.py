@@ -315,7 +315,7 @@ def publish_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(accidents_silver(spark, data_dir), root, "silver", TABLE, SILVER_KEYS, SILVER_SCHEMA)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 
 def bronze_sql(source: str, columns: Sequence[str]) -> str:
@@ -372,7 +372,7 @@ def silver_sql(source: str, columns: Sequence[str], enriched: bool = True) -> st
 
 
 ACCIDENTS_SOURCE_SQL = "SELECT * FROM acidentes"
-# Reference SQL (DuckDB, over a view named acidentes) of each pipeline stage.
+# Equivalent SQL (DuckDB, over a view named acidentes) of each pipeline stage.
 BRONZE_SQL = bronze_sql(ACCIDENTS_SOURCE_SQL, RAW_COLUMNS)
 CLEAN_SQL = clean_sql(ACCIDENTS_SOURCE_SQL, RAW_COLUMNS)
 TYPED_SQL = silver_sql(ACCIDENTS_SOURCE_SQL, RAW_COLUMNS, enriched=False)

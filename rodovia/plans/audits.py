@@ -228,7 +228,7 @@ _RULE = sq.severity("mortos", "feridos_leves", "feridos_graves")
 _BRONZE_COLUMNS = [c for c in RAW_COLUMNS if c != "uf"] + ["ano", "UF"]
 _COMPLETE = " AND ".join(f"{sq.quoted(c)} IS NOT NULL" for c in _BRONZE_COLUMNS)
 
-# Reference SQL (DuckDB, over views named acidentes).
+# Equivalent SQL (DuckDB, over views named acidentes).
 CAST_FAILURE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS coluna, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS falhas FROM ({SILVER_SQL}) AS s"
     for c in CONVERTED_COLUMNS

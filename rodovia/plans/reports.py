@@ -305,12 +305,12 @@ def approx_top_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_causes(accidents_silver(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _S = f"({SILVER_SQL}) AS s"
 _DEATHS = "CAST(coalesce(sum(mortos), 0) AS BIGINT)"
 
-# Reference SQL (DuckDB, over a view named acidentes) of the exact reports.
+# Equivalent SQL (DuckDB, over a view named acidentes) of the exact reports.
 ACCIDENTS_BY_YEAR_STATE_SQL = f"""
 SELECT ano, "UF", count(*) AS acidentes, CAST(sum(mortos) AS BIGINT) AS mortos,
        CAST(sum(feridos) AS BIGINT) AS feridos, CAST(sum(pessoas) AS BIGINT) AS pessoas

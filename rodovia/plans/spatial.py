@@ -127,7 +127,7 @@ def accident_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots(accidents_silver(spark, data_dir))
 
 
-# Reference SQL (DuckDB, over a view named acidentes).
+# Equivalent SQL (DuckDB, over a view named acidentes).
 HIGHWAY_SEGMENT_CHAINS_SQL = f"""
 WITH k AS (SELECT "UF", br, km, count(*) AS n, coalesce(sum(mortos), 0) AS m FROM ({SILVER_SQL}) AS s
            WHERE "UF" IS NOT NULL AND br IS NOT NULL AND km IS NOT NULL GROUP BY ALL),

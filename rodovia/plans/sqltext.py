@@ -1,6 +1,6 @@
 """DuckDB expressions that state the lenient conversions in SQL.
 
-The reference SQL of each query is built from these templates, so that tests
+The equivalent SQL of each query is built from these templates, so that tests
 can run it in DuckDB over the same tables and compare with the Spark result.
 DuckDB's own casts are more lenient than Spark's (``'12.7'`` casts to 13,
 ``'1e+05'`` to 100000, ``5/1/2019`` parses), so every conversion is guarded by
