@@ -115,10 +115,15 @@ def type_counts(silver: DataFrame) -> DataFrame:
 
 
 def cause_ranking(silver: DataFrame) -> DataFrame:
+    """Causes ranked by the share of their accidents with a death (ties share a rank).
+
+    The per-cause table is checkpointed once, so ranking it reads that small
+    table twice instead of scanning all accident rows twice.
+    """
     agg = silver.groupBy("causa_acidente").agg(
         _rows().alias("acidentes"), F.count_if(F.col("mortos") > 0).alias("com_mortes")
     )
-    agg = agg.withColumn("parcela", F.col("com_mortes") / F.col("acidentes"))
+    agg = agg.withColumn("parcela", F.col("com_mortes") / F.col("acidentes")).checkpoint(eager=True)
     return rank_by_value(agg, "parcela", "posicao")
 
 
