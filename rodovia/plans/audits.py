@@ -91,24 +91,18 @@ def duplicate_accident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_accident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accident numbers reported with different contents, with the files involved.
 
-    Versions are the distinct rows of a number, ignoring the file name. Both
-    the versions and the file lists are reduced by partial aggregates before
-    the shuffle; a file list holds at most one entry per delivered file.
+    Versions are the distinct rows of a number, ignoring the file name. One
+    aggregate over one scan counts them and gathers the file names; a file
+    list holds at most one entry per delivered file.
     """
     acc = _accidents(spark, data_dir)
     keyed = acc.withColumn("_id", lenient_int("id")).where(F.col("_id").isNotNull())
-    content = [qcol(c) for c in acc.columns if c != FILE_COLUMN]
-    versions = (
-        keyed.select("_id", *content).distinct().groupBy("_id").agg(F.count(F.lit(1)).alias("versoes"))
+    content = F.struct(*[qcol(c) for c in acc.columns if c != FILE_COLUMN])
+    per_id = keyed.groupBy("_id").agg(
+        F.count_distinct(content).alias("versoes"),
+        F.sort_array(F.collect_set(FILE_COLUMN)).alias("arquivos"),
     )
-    conflicts = versions.where(F.col("versoes") >= 2)
-    files = (
-        keyed.select("_id", FILE_COLUMN)
-        .distinct()
-        .groupBy("_id")
-        .agg(F.sort_array(F.collect_list(FILE_COLUMN)).alias("arquivos"))
-    )
-    return conflicts.join(files, "_id").select(F.col("_id").alias("id"), "versoes", "arquivos")
+    return per_id.where(F.col("versoes") >= 2).select(F.col("_id").alias("id"), "versoes", "arquivos")
 
 
 def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
