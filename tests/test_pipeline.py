@@ -167,3 +167,21 @@ def test_bronze_read_prunes_partitions(spark, golden, scratch):
     assert "PartitionFilters: [isnotnull(ano" in plan
     assert bronze.count() == 2
     assert BRONZE_SCHEMA.fieldNames()[-2:] == ["ano", "UF"]
+
+
+def test_files_failing_the_header_check_are_not_loaded(spark):
+    from rodovia.sources.delimited import keep_valid_files, validate_lines
+
+    # Two invented files: one with the expected header, one with a renamed field.
+    good, bad = ";".join(FIELDS), ";".join(["codigo"] + FIELDS[1:])
+    lines = spark.createDataFrame(
+        [("a.csv", 1, good), ("a.csv", 2, GOLDEN_LINES[0]), ("b.csv", 1, bad), ("b.csv", 2, GOLDEN_LINES[1]),
+         ("b.csv", 3, ""), ("a.csv", 3, good + "\r"), ("a.csv", 4, "1;2")],
+        "arquivo string, linha int, texto string",
+    )
+    report = {r["arquivo"]: r for r in validate_lines(lines, FIELDS).collect()}
+    assert report["a.csv"]["cabecalho_ok"] and not report["b.csv"]["cabecalho_ok"]
+    assert (report["a.csv"]["cabecalhos_repetidos"], report["a.csv"]["curtas"]) == (1, 1)
+    assert report["b.csv"]["vazias"] == 1
+    rows = spark.createDataFrame([("1", "a.csv"), ("2", "b.csv")], "id string, arquivo string")
+    assert [r["arquivo"] for r in keep_valid_files(rows, validate_lines(lines, FIELDS)).collect()] == ["a.csv"]
