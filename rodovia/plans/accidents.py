@@ -104,6 +104,7 @@ def _state_column(columns: Sequence[str]) -> str:
 
 
 def bronze_schema(raw_columns: Sequence[str] = RAW_COLUMNS) -> StructType:
+    """Schema of a bronze layer for the given raw columns: text, the parsed date, then ano and UF."""
     state = _state_column(raw_columns)
     fields = [
         StructField(c, DateType() if c == DATE_COLUMN else StringType(), True)
@@ -114,6 +115,7 @@ def bronze_schema(raw_columns: Sequence[str] = RAW_COLUMNS) -> StructType:
 
 
 def silver_schema(raw_columns: Sequence[str] = RAW_COLUMNS, enriched: bool = True) -> StructType:
+    """Schema of the silver (or, unenriched, the typed) rows for the given raw columns."""
     state = _state_column(raw_columns)
     fields = [StructField(c, _TYPES.get(c, StringType()), True) for c in raw_columns if c != state]
     tail = [StructField(STATE, StringType(), True), StructField("data_horario", TimestampType(), True)]
@@ -142,6 +144,7 @@ def to_bronze(raw: DataFrame) -> DataFrame:
 
 
 def severity_rule() -> Column:
+    """The severity label the counts of a row call for, from its text counts."""
     return severity("mortos", "feridos_leves", "feridos_graves")
 
 
@@ -295,14 +298,17 @@ def bronze_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete bronze rows of the accident table, with the ``NA`` label filled."""
     return clean(accidents_bronze(spark, data_dir))
 
 
 def typed_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned accident rows with the type map applied and ``data_horario`` added."""
     return apply_types(clean(accidents_bronze(spark, data_dir)))
 
 
 def enriched_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed accident rows with the fatality percentage: the silver rows."""
     return accidents_silver(spark, data_dir)
 
 

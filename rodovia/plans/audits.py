@@ -123,6 +123,7 @@ def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparseable_dates_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, missing accident dates and date texts that do not parse."""
     acc = _accidents(spark, data_dir)
     text = F.col("data_inversa")
     return acc.groupBy(FILE_COLUMN).agg(
@@ -168,6 +169,7 @@ def people_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coordinates_outside_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows whose coordinates fall outside the country's bounding box."""
     lat, lon = F.col("latitude"), F.col("longitude")
     outside = ~lat.between(*LATITUDE_RANGE) | ~lon.between(*LONGITUDE_RANGE)
     return (
@@ -178,6 +180,7 @@ def coordinates_outside_country(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def null_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count of every accident column within each delivered file, zeros kept."""
     return null_counts_by(_accidents(spark, data_dir), FILE_COLUMN)
 
 

@@ -41,6 +41,7 @@ def fold_spelling(s: pd.Series) -> pd.Series:
 
 
 def year_state_totals(silver: DataFrame) -> DataFrame:
+    """Accidents, deaths, injured and people involved per year and state."""
     return silver.groupBy("ano", "UF").agg(
         _rows().alias("acidentes"),
         F.sum("mortos").cast("bigint").alias("mortos"),
@@ -50,12 +51,14 @@ def year_state_totals(silver: DataFrame) -> DataFrame:
 
 
 def severity_mix(silver: DataFrame) -> DataFrame:
+    """Share of each severity label among each year's accidents."""
     counts = silver.groupBy("ano", LABEL_COLUMN).agg(_rows().alias("acidentes"))
     year_total = F.sum("acidentes").over(Window.partitionBy("ano"))
     return counts.withColumn("parcela", F.col("acidentes") / year_total)
 
 
 def highway_fatality_rate(silver: DataFrame) -> DataFrame:
+    """Deaths per hundred people involved, per highway."""
     agg = silver.where(F.col("br").isNotNull()).groupBy("br").agg(
         _rows().alias("acidentes"),
         F.sum("mortos").cast("bigint").alias("mortos"),
@@ -95,6 +98,7 @@ def hourly(silver: DataFrame) -> DataFrame:
 
 
 def weekday_phase(silver: DataFrame) -> DataFrame:
+    """Accidents per weekday (any case) and light condition."""
     return silver.groupBy(F.lower(F.trim("dia_semana")).alias("dia_semana"), "fase_dia").agg(
         _rows().alias("acidentes")
     )
@@ -128,10 +132,12 @@ def cause_ranking(silver: DataFrame) -> DataFrame:
 
 
 def month_index(year: Column, month: Column) -> Column:
+    """Months since year 0, so that consecutive months differ by one."""
     return year * 12 + month - 1
 
 
 def monthly_state(silver: DataFrame) -> DataFrame:
+    """Accidents and deaths per calendar month and state."""
     return silver.groupBy("ano", F.month("data_inversa").alias("mes"), "UF").agg(
         _rows().alias("acidentes"), _deaths().alias("mortos")
     )
@@ -148,12 +154,14 @@ def rolling_state_deaths(silver: DataFrame, months: int = 12) -> DataFrame:
 
 
 def state_rank_per_year(silver: DataFrame) -> DataFrame:
+    """Deaths per state and year, with the dense rank of the state within its year."""
     agg = silver.groupBy("ano", "UF").agg(_deaths().alias("mortos"))
     w = Window.partitionBy("ano").orderBy(F.desc("mortos"))
     return agg.withColumn("posicao", F.dense_rank().over(w))
 
 
 def top_towns(silver: DataFrame, top: int = TOP_TOWNS) -> DataFrame:
+    """The busiest towns of each state (name trimmed and upper-cased), numbered 1 to ``top``."""
     agg = silver.groupBy("UF", F.upper(F.trim("municipio")).alias("municipio")).agg(_rows().alias("acidentes"))
     w = Window.partitionBy("UF").orderBy(F.desc("acidentes"), F.asc("municipio"))
     ranked = agg.withColumn("posicao", F.row_number().over(w))
@@ -161,6 +169,7 @@ def top_towns(silver: DataFrame, top: int = TOP_TOWNS) -> DataFrame:
 
 
 def weather_crosstab(silver: DataFrame) -> DataFrame:
+    """Per weather condition, accidents by severity label, other labels counted apart."""
     label = F.col(LABEL_COLUMN)
     known = F.coalesce(label.isin(FATAL, INJURED, NO_VICTIMS), F.lit(False))
     return silver.groupBy("condicao_metereologica").agg(
@@ -185,6 +194,7 @@ def year_over_year(silver: DataFrame) -> DataFrame:
 
 
 def highway_rollup(silver: DataFrame) -> DataFrame:
+    """Accidents and deaths per highway and state, per highway, and in total."""
     agg = (
         silver.where(F.col("br").isNotNull())
         .rollup("br", "UF")
@@ -195,6 +205,7 @@ def highway_rollup(silver: DataFrame) -> DataFrame:
 
 
 def vehicles_histogram(silver: DataFrame) -> DataFrame:
+    """Accidents, deaths and share of all accidents per number of vehicles."""
     agg = silver.groupBy("veiculos").agg(_rows().alias("acidentes"), _deaths().alias("mortos"))
     total = F.sum("acidentes").over(Window.partitionBy())
     return agg.withColumn("parcela", F.col("acidentes") / total)
@@ -235,78 +246,97 @@ def top_causes(silver: DataFrame, top: int = TOP_CAUSES) -> DataFrame:
 
 
 def accidents_by_year_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`year_state_totals` over the silver rows."""
     return year_state_totals(accidents_silver(spark, data_dir))
 
 
 def severity_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`severity_mix` over the silver rows."""
     return severity_mix(accidents_silver(spark, data_dir))
 
 
 def fatality_rate_by_highway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`highway_fatality_rate` over the silver rows."""
     return highway_fatality_rate(accidents_silver(spark, data_dir))
 
 
 def deadliest_highway_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`deadliest_segments` over the silver rows."""
     return deadliest_segments(accidents_silver(spark, data_dir))
 
 
 def accidents_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`hourly` over the silver rows."""
     return hourly(accidents_silver(spark, data_dir))
 
 
 def accidents_by_weekday_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`weekday_phase` over the silver rows."""
     return weekday_phase(accidents_silver(spark, data_dir))
 
 
 def accident_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`type_counts` over the silver rows."""
     return type_counts(accidents_silver(spark, data_dir))
 
 
 def cause_fatality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`cause_ranking` over the silver rows."""
     return cause_ranking(accidents_silver(spark, data_dir))
 
 
 def monthly_deaths_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`monthly_state` over the silver rows."""
     return monthly_state(accidents_silver(spark, data_dir))
 
 
 def rolling_12_month_deaths_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`rolling_state_deaths` over the silver rows."""
     return rolling_state_deaths(accidents_silver(spark, data_dir))
 
 
 def state_rank_by_deaths_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`state_rank_per_year` over the silver rows."""
     return state_rank_per_year(accidents_silver(spark, data_dir))
 
 
 def top_municipalities_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`top_towns` over the silver rows."""
     return top_towns(accidents_silver(spark, data_dir))
 
 
 def weather_severity_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`weather_crosstab` over the silver rows."""
     return weather_crosstab(accidents_silver(spark, data_dir))
 
 
 def year_over_year_deaths_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`year_over_year` over the silver rows."""
     return year_over_year(accidents_silver(spark, data_dir))
 
 
 def highway_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`highway_rollup` over the silver rows."""
     return highway_rollup(accidents_silver(spark, data_dir))
 
 
 def vehicles_per_accident_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`vehicles_histogram` over the silver rows."""
     return vehicles_histogram(accidents_silver(spark, data_dir))
 
 
 def approx_distinct_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`distinct_towns` over the silver rows."""
     return distinct_towns(accidents_silver(spark, data_dir))
 
 
 def approx_km_quantiles_by_highway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`km_quantiles` over the silver rows."""
     return km_quantiles(accidents_silver(spark, data_dir))
 
 
 def approx_top_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report job: :func:`top_causes` over the silver rows."""
     return top_causes(accidents_silver(spark, data_dir))
 
 

@@ -120,10 +120,12 @@ def hotspots(silver: DataFrame, size: float = CELL_DEGREES, min_accidents: int =
 
 
 def highway_segment_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spatial job: :func:`segment_chains` over the silver rows."""
     return segment_chains(accidents_silver(spark, data_dir))
 
 
 def accident_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spatial job: :func:`hotspots` over the silver rows."""
     return hotspots(accidents_silver(spark, data_dir))
 
 

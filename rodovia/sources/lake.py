@@ -33,6 +33,7 @@ def shared_folder(spark: SparkSession, name: str) -> str:
 
 
 def layer_path(root: str, layer: str, table: str) -> str:
+    """Where a table of a layer lives: ``<root>/<layer>/<table>``."""
     return posixpath.join(root.rstrip("/"), layer, table)
 
 
@@ -43,6 +44,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its filesystem (local, HDFS or an object store)."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
