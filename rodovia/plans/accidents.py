@@ -194,6 +194,15 @@ def accidents_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver(accidents_bronze(spark, data_dir))
 
 
+def read_published_silver(spark: SparkSession, lake_root: str, table: str = TABLE) -> DataFrame:
+    """The silver table a pipeline run published under ``lake_root``, for reports.
+
+    Reports read this instead of recomputing silver from raw rows; a filter
+    on ``ano`` prunes whole year folders.
+    """
+    return read_layer(spark, layer_path(lake_root, "silver", table), SILVER_SCHEMA, require_complete=True)
+
+
 @dataclass
 class PipelineRun:
     """Where a pipeline run wrote its layers, the published silver and its counts."""

@@ -185,3 +185,16 @@ def test_files_failing_the_header_check_are_not_loaded(spark):
     assert report["b.csv"]["vazias"] == 1
     rows = spark.createDataFrame([("1", "a.csv"), ("2", "b.csv")], "id string, arquivo string")
     assert [r["arquivo"] for r in keep_valid_files(rows, validate_lines(lines, FIELDS)).collect()] == ["a.csv"]
+
+
+def test_silver_is_the_same_with_ansi_off(spark, golden):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    rows = {}
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            rows[mode] = Counter(map(tuple, silver(to_bronze(_raw(spark, golden))).collect()))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert rows["true"] == rows["false"]
+    assert sum(rows["true"].values()) == 11
