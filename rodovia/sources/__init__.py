@@ -1,0 +1 @@
+"""Delimited-file scans and validation, lake layers and named tables."""

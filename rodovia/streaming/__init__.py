@@ -1,0 +1 @@
+"""File-arrival streams: exactly-once ingest and stateful per-batch handlers."""
