@@ -198,3 +198,14 @@ def test_silver_is_the_same_with_ansi_off(spark, golden):
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert rows["true"] == rows["false"]
     assert sum(rows["true"].values()) == 11
+
+
+def test_reports_aggregate_before_the_shuffle(spark, data_root):
+    from rodovia.plans import reports
+
+    folder = os.path.join(data_root, "sf0.001")
+    for job in (reports.accidents_by_year_state, reports.monthly_deaths_by_state, reports.highway_state_rollup):
+        plan = _plan(job(spark, folder))
+        assert "partial_count" in plan, job.__name__
+        assert "EvalPython" not in plan, job.__name__
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
