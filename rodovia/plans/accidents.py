@@ -267,11 +267,10 @@ def run_file_pipeline(
 ) -> PipelineRun:
     """Delivered ``;``-separated files under ``landing`` to bronze and silver.
 
-    Every file under the folder is read, every field as text; the delivered
-    file's name comes from the ``arquivo=<name>`` folder holding it.
+    Every file in the folder is read, every field as text; each delivered
+    file keeps the name it was delivered under, which becomes ``arquivo``.
     """
-    extra = StructType([StructField(FILE_COLUMN, StringType(), True)])
-    raw = read_delimited(spark, landing, SOURCE_FIELDS, extra)
+    raw = read_delimited(spark, landing, SOURCE_FIELDS, FILE_COLUMN)
     return run_pipeline(spark, raw, lake_root, table, sources=[landing])
 
 
