@@ -49,6 +49,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table folder carries the marker of a finished write."""
     return path_exists(spark, posixpath.join(path, SUCCESS_MARKER))
