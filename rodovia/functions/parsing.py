@@ -35,10 +35,11 @@ def parse_day_first_date(c: ColumnOrName) -> Column:
 
     Only two-digit days and months and four-digit years that name a real
     calendar day give a date; ISO dates, unpadded or two-digit parts,
-    impossible days and surrounding spaces give NULL.
+    impossible days, the year 0000 and surrounding spaces give NULL.
     """
     c = _col(c)
-    return F.when(c.rlike(DAY_FIRST_DATE), F.try_to_date(c, "dd/MM/yyyy"))
+    shaped = c.rlike(DAY_FIRST_DATE) & (F.substring(c, 7, 4) != F.lit("0000"))
+    return F.when(shaped, F.try_to_date(c, "dd/MM/yyyy"))
 
 
 def lenient_int(c: ColumnOrName) -> Column:

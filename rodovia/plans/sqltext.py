@@ -14,7 +14,7 @@ FATAL, INJURED, NO_VICTIMS = "Com Vitimas Fatais", "Com Vitimas Feridas", "Sem V
 
 def day_first_date(x: str) -> str:
     return (
-        f"CASE WHEN regexp_full_match({x}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+        f"CASE WHEN regexp_full_match({x}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND substr({x}, 7, 4) <> '0000' "
         f"THEN CAST(try_strptime({x}, '%d/%m/%Y') AS DATE) END"
     )
 
