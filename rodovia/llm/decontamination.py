@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodovia.llm.frames import DOCUMENTS
-from rodovia.llm.words import find_words, mix
+from rodovia.llm.words import find_words, mix, portions
 from rodovia.sources.tables import load_table
 
 BENCHMARK = "benchmark"
@@ -100,6 +100,14 @@ def edit_distances(items: list[np.ndarray], runs: list[np.ndarray]) -> np.ndarra
     return best
 
 
+def _with_offsets(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Portions of ``texts``, each with the number of texts before it."""
+    before = 0
+    for part in portions(texts):
+        yield before, part
+        before += len(part)
+
+
 def _items(benchmark: DataFrame) -> DataFrame:
     """(item_id, size, keys, item) for each different item; of equal ones the smallest id."""
 
@@ -146,9 +154,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(bitmap).astype(bool)
-        for batch in batches:
-            words = find_words(batch["text"])
-            hashes, first, ids = words.hashes(), words.first, batch["doc_id"].to_numpy()
+        parts = ((batch["doc_id"], part) for batch in batches for part in _with_offsets(batch["text"]))
+        for all_ids, (skipped, texts) in parts:
+            words = find_words(texts)
+            hashes, first, ids = words.hashes(), words.first, all_ids.slice(skipped, len(texts)).to_numpy()
             if len(hashes) < MIN_WORDS:
                 continue
             hits = np.concatenate([[0], np.cumsum(known[_pairs(hashes)])])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodovia.llm.frames import DOCUMENTS, fresh_name
-from rodovia.llm.words import find_words, utf8
+from rodovia.llm.words import find_words, portions, utf8
 from rodovia.sources.tables import load_table
 
 LABELS = "labels"
@@ -178,7 +178,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
 
 def quality_score(model: FactorisationMachine, text: Column) -> Column:
     """Probability that a text is of good quality; null counts as empty."""
-    return F.arrow_udf(lambda texts: pa.array(model.scores(text_features(texts))), "double")(text)
+
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(model.scores(text_features(part)) for part in portions(texts))]))
+
+    return F.arrow_udf(scores, "double")(text)
 
 
 def keep_good_documents(docs: DataFrame, model: FactorisationMachine, text_col: str = "text") -> DataFrame:

@@ -1,7 +1,7 @@
 """Words of many texts at once: boundaries and 64-bit hashes, computed with numpy.
 
 A word is a longest run of characters other than space, tab, line feed,
-vertical tab, form feed and carriage return. Hashes ignore the case of A-Z.
+vertical tab, form feed and carriage return.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_BYTE[65:91] = _BYTE[97:123]
+_FOLDED = _BYTE.copy()
+_FOLDED[65:91] = _FOLDED[97:123]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -51,8 +52,9 @@ class Words(NamedTuple):
     end: np.ndarray  # byte after each word
     first: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash for each word; equal words have equal hashes."""
+    def hashes(self, fold: bool = True) -> np.ndarray:
+        """A 64-bit hash for each word; equal words have equal hashes, with ``fold`` in any case of A-Z."""
+        table = _FOLDED if fold else _BYTE
         out = np.zeros(len(self.start), np.uint64)
         at = 0
         while at < len(out):
@@ -61,7 +63,7 @@ class Words(NamedTuple):
             size = int(self.end[to - 1] - a)
             up, down = (_UP, _DOWN) if size <= SPAN else (_powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size))
             sums = np.zeros(size + 1, np.uint64)
-            np.cumsum(_BYTE[self.data[a : a + size]] * up[:size], out=sums[1:])
+            np.cumsum(table[self.data[a : a + size]] * up[:size], out=sums[1:])
             s, e = self.start[at:to] - a, self.end[at:to] - a
             out[at:to] = mix((sums[e] - sums[s]) * down[s])
             at = to
@@ -81,6 +83,14 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def portions(texts: pa.Array, size: int = 1 << 23) -> list[pa.Array]:
+    """``texts`` in parts of about ``size`` bytes, which bounds the memory that numpy needs for each."""
+    _, at = utf8(texts)
+    cuts = np.unique(np.searchsorted(at, np.arange(0, at[-1] + 1, size), side="left"))
+    edges = np.unique(np.concatenate([[0], cuts, [len(texts)]]))
+    return [texts.slice(a, b - a) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+
+
 def find_words(texts: pa.Array) -> Words:
     data, at = utf8(texts)
     solid = np.ones(len(data) + 2, bool)
@@ -102,6 +112,10 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> list[np.ndarray]:
 
     A text with fewer words has one run, all its words; one without words has none.
     """
+    return [found for part in portions(texts) for found in _shingle_sets(part, size)]
+
+
+def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     words = find_words(texts)
     hashes, first = words.hashes(), words.first
     count = len(hashes)
