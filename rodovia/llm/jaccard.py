@@ -39,6 +39,7 @@ PERCENT = 80
 FREQUENT = 64  # a shingle of more sets than this counts as frequent
 TILE = 256  # sets in one block of a tile
 TILE_SHINGLES = 1 << 20  # and about so many shingles at most
+BROADCAST_IDS = 4_000_000  # ids that are sent to every executor at most, about 100 MB
 
 
 def _spare(n):
@@ -153,9 +154,13 @@ def _links(docs: DataFrame) -> DataFrame:
         .groupBy("rep")
         .agg((F.count("*") >= F.first("needed")).alias("enough"))
         .filter("enough")
+        .select(F.col("rep").alias("doc_id"))
+        .checkpoint()
     )
+    if left.count() <= BROADCAST_IDS:  # else texts move to the ids
+        left = F.broadcast(left)
     sets = (
-        docs.join(left.select(F.col("rep").alias("doc_id")), "doc_id")
+        docs.join(left, "doc_id")
         .select(F.col("doc_id").alias("rep"), F.arrow_udf(_all_shingles, "array<bigint>")("text").alias("tokens"))
         .withColumn("n", F.size("tokens").cast("bigint"))
         .checkpoint()
