@@ -107,11 +107,11 @@ def _votes(kind: str, value: str, before: str, strict: bool) -> str:
 
 
 def _traits(kind: str, value: str, text: str, start: int, end: int) -> str:
-    """What the classifier sees: kind, number of digits, separators and the characters around."""
+    """What the classifier sees: kind, number of digits, separators, characters around, checksum."""
     digits = sum(map(str.isdigit, value))
     marks = "".join(sorted({c for c in value if c in " .-()+@"}))
     edge = ["w" if c.isalpha() else "s" if c.isspace() else "o" for c in (text[start - 1 : start] or " ", text[end : end + 1] or " ")]
-    return f"{kind}|{0 if kind == 'email' else min(digits, 20)}|{marks}|{''.join(edge)}"
+    return f"{kind}|{0 if kind == 'email' else min(digits, 20)}|{marks}|{''.join(edge)}|{kind == 'card' and luhn(''.join(filter(str.isdigit, value)))}"
 
 
 SPAN = "struct<kind: string, start: int, end: int, base: boolean, votes: string, traits: string>"
@@ -223,7 +223,8 @@ _SPANS = pa.list_(
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers of base spans of every document by kind, a digest of them, and all spans."""
     found = find_personal_data(load_table(spark, data_dir, DOCUMENTS))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
     )
