@@ -122,7 +122,7 @@ def pack_documents(
 
         for batch in batches:
             names = iter(batch["doc_id"].to_pylist())
-            for part in portions(batch["text"]):
+            for part in portions(batch["text"], 1 << 22):  # more words repeat in larger ones
                 ids, first = token_ids(part, path)
                 for a, b, doc_id in zip(first[:-1].tolist(), first[1:].tolist(), names):
                     own = np.append(ids[a:b], np.uint32(END_OF_TEXT)).astype("<u4")

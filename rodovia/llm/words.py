@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
-SPAN = 1 << 21  # bytes hashed in one step
+SPAN = 1 << 18  # bytes hashed in one step
 
 _SPACE = np.zeros(256, bool)
 _SPACE[list(WHITE_SPACE)] = True
@@ -83,7 +83,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def portions(texts: pa.Array, size: int = 1 << 22) -> list[pa.Array]:
+def portions(texts: pa.Array, size: int = 1 << 20) -> list[pa.Array]:
     """``texts`` in parts of about ``size`` bytes, which bounds the memory that numpy needs for each."""
     _, at = utf8(texts)
     cuts = np.unique(np.searchsorted(at, np.arange(0, at[-1] + 1, size), side="left"))
