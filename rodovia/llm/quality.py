@@ -112,11 +112,13 @@ def fit(x: Features, label: np.ndarray, epochs: int = 30, rate: float = 0.05, de
 
     Without rows the score is 0.5 for every text; the same rows give the same model.
     """
+    if not len(label):
+        return FactorisationMachine(0.0, np.zeros(FEATURES, np.float32), np.zeros((FEATURES, FACTORS), np.float32))
     rng = np.random.default_rng(0)
     table = np.concatenate([np.zeros((FEATURES, 1)), rng.normal(0, 0.05, (FEATURES, FACTORS))], axis=1).astype(np.float32)
     bias, mean, square, step = 0.0, np.zeros_like(table), np.zeros_like(table), 0
     length = np.diff(x.first)
-    for _ in range(epochs if len(label) else 0):
+    for _ in range(epochs):
         for rows in np.array_split(rng.permutation(len(label)), -(-len(label) // 512)):
             part = np.concatenate([np.arange(x.first[r], x.first[r + 1]) for r in rows])
             batch = Features(x.index[part], x.value[part], np.concatenate([[0], np.cumsum(length[rows])]))
