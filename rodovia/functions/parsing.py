@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Exactly two digits of day, two of month and four of year.
-DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 # A wall-clock time HH:mm:ss with hour 00-23 and minute and second 00-59.
-CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # Optional sign, digits, then an optional fraction; group 1 is the integer part.
-INTEGER_PART = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+INTEGER_PART = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # Optional sign and a fraction with no integer part, such as ".5".
-FRACTION_ONLY = r"^[+-]?[.][0-9]*$"
+FRACTION_ONLY = r"^[+-]?[.][0-9]*\z"
 # A plain decimal number: optional sign, digits and fraction, no exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -107,17 +106,16 @@ def read_layer(spark: SparkSession, path: str, schema: StructType, require_compl
     """Read a partitioned layer with a known schema; partition columns come last.
 
     With the schema given, nothing is inferred: partition values are parsed
-    to the declared types, and a layer with no data files (or no folder at
-    all) reads as an empty DataFrame with these columns instead of failing.
+    to the declared types, and a layer with no data files reads as an empty
+    DataFrame with these columns. So does a missing folder, unless
+    ``require_complete`` asks for a finished write: then a missing folder or
+    marker is an error.
     """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
     if require_complete and not is_complete(spark, path):
-        raise RuntimeError(f"{path} has no {SUCCESS_MARKER} marker; its last write did not finish")
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+        raise RuntimeError(f"{path} has no {SUCCESS_MARKER} marker; it is missing or its last write did not finish")
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def publish_layer(

@@ -69,8 +69,8 @@ def test_approx_top_causes(spark, folder):
 def test_sample_is_reproducible_and_sized(spark, folder):
     silver = accidents_silver(spark, folder)
     n = silver.count()
-    first = rows.sampled_accident_audit(spark, folder)
-    a, b = Counter(map(tuple, first.collect())), Counter(map(tuple, rows.sampled_accident_audit(spark, folder).collect()))
+    first = rows.rows.sampled_accident_audit(spark, folder)
+    a, b = Counter(map(tuple, first.collect())), Counter(map(tuple, rows.rows.sampled_accident_audit(spark, folder).collect()))
     assert a == b
     k = sum(a.values())
     assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
@@ -158,3 +158,14 @@ def test_severity_model_quality(spark, folder):
     majority = pdf["classificacao_acidente"].value_counts(normalize=True).max()
     assert loss <= 0.95 * base
     assert accuracy >= majority + 0.03
+
+
+def test_sample_does_not_depend_on_how_the_scan_is_split(spark, data_root):
+    folder, key = os.path.join(data_root, "sf0.01"), "spark.sql.files.maxPartitionBytes"
+    found = []
+    before = spark.conf.get(key)
+    for size in ("1g", "64k"):
+        spark.conf.set(key, size)
+        found.append(sorted(map(str, rows.sampled_accident_audit(spark, folder).collect())))
+    spark.conf.set(key, before)
+    assert found[0] and found[0] == found[1]

@@ -40,3 +40,8 @@ def test_an_unfinished_layer_is_refused_when_completion_is_required(spark, scrat
     os.remove(os.path.join(path, SUCCESS_MARKER))
     with pytest.raises(RuntimeError):
         read_layer(spark, path, spark.createDataFrame([], SCHEMA).schema, require_complete=True)
+
+
+def test_a_missing_layer_is_refused_when_completion_is_required(spark, scratch):
+    with pytest.raises(RuntimeError):
+        read_layer(spark, os.path.join(scratch, "mistyped"), spark.createDataFrame([], SCHEMA).schema, require_complete=True)
