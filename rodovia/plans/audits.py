@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rodovia.functions import lenient_int, parse_day_first_date
 from rodovia.operators.cleaning import all_present, drop_incomplete, null_columns, qcol
-from rodovia.operators.quality import null_counts, null_counts_by
+from rodovia.operators.quality import content_hash, null_counts, null_counts_by
 from rodovia.plans import sqltext as sq
 from rodovia.plans.accidents import (
     BRONZE_SCHEMA,
@@ -76,12 +76,13 @@ def label_rule_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_accident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that occur more than once, identical in every column (NULL equals NULL).
 
-    The grouping on all columns combines copies inside each task before the
-    shuffle, so even a very large group of copies costs one row per task.
+    Rows are grouped by number, file and a 128-bit hash of all columns, so the
+    texts are not shuffled. Copies are combined inside each task first, so even a
+    very large group of copies costs one row per task.
     """
     acc = _accidents(spark, data_dir)
     return (
-        acc.groupBy(*[qcol(c) for c in acc.columns])
+        acc.groupBy("id", FILE_COLUMN, content_hash(acc.columns).alias("_content"))
         .agg(F.count(F.lit(1)).alias("copias"))
         .where(F.col("copias") > 1)
         .select("id", FILE_COLUMN, "copias")
@@ -91,13 +92,13 @@ def duplicate_accident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_accident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accident numbers reported with different contents, with the files involved.
 
-    Versions are the distinct rows of a number, ignoring the file name. One
-    aggregate over one scan counts them and gathers the file names; a file
-    list holds at most one entry per delivered file.
+    Versions are the distinct rows of a number, ignoring the file name, told apart
+    by a 128-bit hash. One aggregate over one scan counts them and gathers the file
+    names; a file list holds at most one entry per delivered file.
     """
     acc = _accidents(spark, data_dir)
     keyed = acc.withColumn("_id", lenient_int("id")).where(F.col("_id").isNotNull())
-    content = F.struct(*[qcol(c) for c in acc.columns if c != FILE_COLUMN])
+    content = content_hash(c for c in acc.columns if c != FILE_COLUMN)
     per_id = keyed.groupBy("_id").agg(
         F.count_distinct(content).alias("versoes"),
         F.sort_array(F.collect_set(FILE_COLUMN)).alias("arquivos"),

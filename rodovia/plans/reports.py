@@ -24,6 +24,7 @@ TOP_SEGMENTS = 20
 SEGMENT_KM = 10
 TOP_TOWNS = 5
 TOP_CAUSES = 10
+TRACKED_CAUSES = 4096
 
 
 def _rows() -> Column:
@@ -195,10 +196,14 @@ def year_over_year(silver: DataFrame) -> DataFrame:
 
 def highway_rollup(silver: DataFrame) -> DataFrame:
     """Accidents and deaths per highway and state, per highway, and in total."""
-    agg = (
+    per_state = (
         silver.where(F.col("br").isNotNull())
-        .rollup("br", "UF")
-        .agg(F.grouping_id().alias("_g"), _rows().alias("acidentes"), _deaths().alias("mortos"))
+        .groupBy("br", "UF")
+        .agg(_rows().alias("acidentes"), _deaths().alias("mortos"))
+    )
+    # The rollup repeats its input once per level, so it runs on the summed rows.
+    agg = per_state.rollup("br", "UF").agg(
+        F.grouping_id().alias("_g"), F.sum("acidentes").alias("acidentes"), F.sum("mortos").alias("mortos")
     )
     level = F.when(F.col("_g") == 0, "br_uf").when(F.col("_g") == 1, "br").otherwise("total")
     return agg.select(level.alias("nivel"), "br", "UF", "acidentes", "mortos")
@@ -232,14 +237,14 @@ def km_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def top_causes(silver: DataFrame, top: int = TOP_CAUSES) -> DataFrame:
-    """The ``top`` most frequent causes with their counts.
+    """The ``top`` most frequent causes with their estimated counts.
 
-    Counting is exact and costs one partial aggregate per task; the top-k is
-    taken per task and merged, so no task sees more than ``top`` rows per
-    upstream task.
+    Each task keeps a sketch of at most ``TRACKED_CAUSES`` causes, so rare free-text
+    notes are never shuffled. Counts are exact up to that many distinct causes; beyond,
+    they are off by a few rows in ``TRACKED_CAUSES`` at most.
     """
-    counts = silver.groupBy("causa_acidente").agg(_rows().alias("acidentes"))
-    return counts.orderBy(F.desc("acidentes"), F.asc("causa_acidente")).limit(top)
+    sketch = F.expr(f"approx_top_k(causa_acidente, {top}, {TRACKED_CAUSES})")
+    return silver.agg(sketch.alias("_top")).select(F.inline("_top").alias("causa_acidente", "acidentes"))
 
 
 # ---------------------------------------------------------------- jobs

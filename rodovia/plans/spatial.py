@@ -16,8 +16,8 @@ from rodovia.plans.accidents import SILVER_SQL, accidents_silver
 from rodovia.plans.audits import LATITUDE_RANGE, LONGITUDE_RANGE
 
 CHAIN_GAP_KM = 1.0
-CELL_DEGREES = 0.05
-MIN_CELL_ACCIDENTS = 3
+CELL_DEGREES = 0.25
+MIN_SHARE = 0.002  # of all located accidents
 
 
 def segment_chains(silver: DataFrame, gap: float = CHAIN_GAP_KM) -> DataFrame:
@@ -48,74 +48,53 @@ def segment_chains(silver: DataFrame, gap: float = CHAIN_GAP_KM) -> DataFrame:
 def _cells(silver: DataFrame, size: float) -> DataFrame:
     lat, lon = F.col("latitude"), F.col("longitude")
     inside = lat.between(*LATITUDE_RANGE) & lon.between(*LONGITUDE_RANGE)
-    return (
-        silver.where(lat.isNotNull() & lon.isNotNull() & inside)
-        .groupBy(F.floor(lat / size).alias("cy"), F.floor(lon / size).alias("cx"))
-        .agg(
-            F.count(F.lit(1)).alias("acidentes"),
-            F.coalesce(F.sum("mortos"), F.lit(0)).alias("mortos"),
-            F.sum(lat).alias("_slat"),
-            F.sum(lon).alias("_slon"),
-        )
-        .withColumn("celula", F.concat_ws(":", "cy", "cx"))
+    return silver.where(inside).groupBy(F.floor(lat / size).alias("cy"), F.floor(lon / size).alias("cx")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum("mortos"), F.lit(0)).alias("m"),
+        F.sum(lat).alias("slat"),
+        F.sum(lon).alias("slon"),
     )
 
 
-def _neighbourhood() -> F.Column:
-    """The 3 x 3 block of cell offsets around a cell, itself included."""
-    return F.array(
-        *[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
-    )
-
+def hotspots(silver: DataFrame, size: float = CELL_DEGREES, min_share: float = MIN_SHARE) -> DataFrame:
+    """Hotspots: busy grid cells, each with the neighbouring cells that belong to it.
 
-def hotspots(silver: DataFrame, size: float = CELL_DEGREES, min_accidents: int = MIN_CELL_ACCIDENTS) -> DataFrame:
-    """Hotspots: dense grid cells that are local peaks, with their 3 x 3 neighbourhood.
-
-    Coordinates inside the country are snapped to cells of ``size``
-    degrees. Every cell sends its counts to the nine cells of its 3 x 3
-    block, so one aggregate gives each cell its neighbourhood totals and its
-    busiest neighbour. A cell is a hotspot when it has at least
-    ``min_accidents`` accidents and no neighbour has more (ties go to the
-    smaller cell key). Each hotspot reports the accident-weighted centre of
-    its block, the block's extent, accidents and deaths, ranked by deaths.
-    Everything runs on per-cell rows, whose number is bounded by the map.
+    Coordinates inside the country are snapped to cells of ``size`` degrees. Each cell
+    joins the busiest cell of the 3 x 3 block around it (ties go to the greater row, then
+    column), so an accident belongs to one group at most. A group whose centre is busier
+    than all its neighbours is a hotspot if it holds at least ``min_share`` of all located
+    accidents, a threshold that means the same for one month as for all years. Each hotspot
+    reports the mean position of its accidents and the extent of its cells, and is
+    numbered by deaths. All steps after the first aggregate run on rows per cell, whose
+    number is bounded by the map.
     """
-    cells = _cells(silver, size)
-    spread = cells.select(
-        "cy", "cx", "celula", "acidentes", "mortos", "_slat", "_slon", F.explode(_neighbourhood()).alias("o")
-    ).select(
-        (F.col("cy") + F.col("o.dy")).alias("ty"),
-        (F.col("cx") + F.col("o.dx")).alias("tx"),
-        ((F.col("o.dy") == 0) & (F.col("o.dx") == 0)).alias("_self"),
-        "celula", "acidentes", "mortos", "_slat", "_slon",
+    around = F.array(*[F.struct(F.lit(y).alias("y"), F.lit(x).alias("x")) for y in (-1, 0, 1) for x in (-1, 0, 1)])
+    cell = F.struct("n", "cy", "cx", "m", "slat", "slon")
+    own = F.when((F.col("o.y") == 0) & (F.col("o.x") == 0), F.col("cell"))
+    joined = (
+        _cells(silver, size)
+        .select(cell.alias("cell"), F.explode(around).alias("o"))
+        .groupBy((F.col("cell.cy") + F.col("o.y")).alias("cy"), (F.col("cell.cx") + F.col("o.x")).alias("cx"))
+        .agg(F.max(own).alias("own"), F.max(F.struct("cell.n", "cell.cy", "cell.cx")).alias("centre"))
+        .where(F.col("own").isNotNull())
     )
-    rival = F.when(~F.col("_self"), F.struct(F.col("acidentes"), F.col("celula")))
-    blocks = spread.groupBy("ty", "tx").agg(
-        F.max(F.when(F.col("_self"), F.col("acidentes"))).alias("proprio"),
-        F.max(F.when(F.col("_self"), F.col("celula"))).alias("celula"),
-        F.max(rival).alias("vizinho"),
+    groups = joined.groupBy("centre").agg(
+        F.bool_or((F.col("centre.cy") == F.col("cy")) & (F.col("centre.cx") == F.col("cx"))).alias("peak"),
+        (F.sum("own.slat") / F.sum("own.n")).alias("latitude"),
+        (F.sum("own.slon") / F.sum("own.n")).alias("longitude"),
+        F.round(F.min("cy") * size, 6).alias("lat_min"),
+        F.round((F.max("cy") + 1) * size, 6).alias("lat_max"),
+        F.round(F.min("cx") * size, 6).alias("lon_min"),
+        F.round((F.max("cx") + 1) * size, 6).alias("lon_max"),
         F.count(F.lit(1)).alias("celulas"),
-        F.sum("acidentes").cast("bigint").alias("acidentes"),
-        F.sum("mortos").cast("bigint").alias("mortos"),
-        (F.sum("_slat") / F.sum("acidentes")).alias("latitude"),
-        (F.sum("_slon") / F.sum("acidentes")).alias("longitude"),
-    )
-    beats = F.struct(F.col("proprio"), F.col("celula")) > F.col("vizinho")
-    peaks = blocks.where(
-        (F.col("proprio") >= min_accidents) & (F.col("vizinho").isNull() | beats)
+        F.sum("own.n").cast("bigint").alias("acidentes"),
+        F.sum("own.m").cast("bigint").alias("mortos"),
     )
-    order = [F.desc("mortos"), F.desc("acidentes"), F.asc("celula")]
-    return peaks.select(
-        F.row_number().over(Window.orderBy(*order)).alias("hotspot"),
-        "latitude",
-        "longitude",
-        F.round((F.col("ty") - 1) * size, 6).alias("lat_min"),
-        F.round((F.col("ty") + 2) * size, 6).alias("lat_max"),
-        F.round((F.col("tx") - 1) * size, 6).alias("lon_min"),
-        F.round((F.col("tx") + 2) * size, 6).alias("lon_max"),
-        "celulas",
-        "acidentes",
-        "mortos",
+    located = F.sum("acidentes").over(Window.partitionBy())
+    found = groups.withColumn("located", located).where(F.col("peak") & (F.col("acidentes") >= min_share * F.col("located")))
+    order = Window.orderBy(F.desc("mortos"), F.desc("acidentes"), "centre")
+    return found.withColumn("hotspot", F.row_number().over(order)).select(
+        "hotspot", "latitude", "longitude", "lat_min", "lat_max", "lon_min", "lon_max", "celulas", "acidentes", "mortos"
     )
 
 

@@ -108,14 +108,22 @@ def test_rank_by_value_equals_window_rank(spark):
 
 
 def test_hotspots_match_brute_force(spark):
-    # Invented coordinates: a busy cell beside a quieter dense one, one far dense cell, and noise.
+    # Invented coordinates: a busy cell beside a quieter one, one far busy cell, and noise.
     pts = [(-23.51, -46.61)] * 3 + [(-23.56, -46.61)] * 4 + [(-10.01, -40.01)] * 3 + [(-5.0, -60.0), (-15.0, -50.0)]
     df = spark.createDataFrame([(lat, lon, 1) for lat, lon in pts], "latitude double, longitude double, mortos int")
-    got = spatial.hotspots(df, size=0.05, min_accidents=3).collect()
+    got = spatial.hotspots(df, size=0.05, min_share=0.25).collect()
     assert sorted((r["celulas"], r["acidentes"]) for r in got) == [(1, 3), (2, 7)]
     assert [r["hotspot"] for r in got] == [1, 2]
 
 
+def test_hotspots_share_no_accident_and_do_not_depend_on_the_amount_of_data(spark, folder):
+    silver = accidents_silver(spark, folder)
+    once = spatial.hotspots(silver).collect()
+    twice = spatial.hotspots(silver.unionAll(silver)).collect()
+    assert once and [2 * r["acidentes"] for r in once] == [r["acidentes"] for r in twice]
+    assert sum(r["acidentes"] for r in once) <= silver.where("latitude IS NOT NULL AND longitude IS NOT NULL").count()
+
+
 def test_segment_chains_brute_force(spark):
     # Invented kilometre marks on one highway; 1.0 apart still chains.
     marks = [1.0, 1.5, 2.5, 4.0, 4.0, 10.0, 11.0, 12.5]
