@@ -117,7 +117,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     def usable(df: DataFrame) -> DataFrame:
         fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return (
-            df.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+            df.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
             .filter(F.col("vec_id").isNotNull() & F.coalesce(fine, F.lit(False)) & F.exists("embedding", lambda x: x != 0))
             .groupBy("vec_id")
             .agg(F.max("embedding").alias("embedding"))
