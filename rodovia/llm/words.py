@@ -107,6 +107,14 @@ def find_words(texts: pa.Array) -> Words:
     return Words(data, start, end, np.searchsorted(start, at))
 
 
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash for the ``size`` words from each word on; the last ones stand for fewer words."""
+    runs = np.zeros(len(hashes), np.uint64)
+    for j in range(min(size, len(hashes))):
+        runs[: len(hashes) - j] = runs[: len(hashes) - j] * np.uint64(_BASE) + hashes[j:]
+    return mix(runs)
+
+
 def shingle_sets(texts: pa.Array, size: int = 5) -> list[np.ndarray]:
     """For each text, the sorted distinct hashes of its runs of ``size`` words.
 
@@ -118,11 +126,7 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> list[np.ndarray]:
 def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     words = find_words(texts)
     hashes, first = words.hashes(), words.first
-    count = len(hashes)
-    runs = np.zeros(count, np.uint64)
-    for j in range(size):
-        runs[: count - j] = runs[: count - j] * np.uint64(_BASE) + hashes[j:]
-    runs = mix(runs)
+    runs = run_hashes(hashes, size)
     out = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         if b - a >= size:

@@ -26,6 +26,28 @@ def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     assert found == {**{i: f"page {i} says something" for i in range(5)}, 9: "", 10: "", 11: notice}
 
 
+def test_a_large_host_loses_what_a_few_of_its_pages_repeat(spark):
+    # Made-up pages: of 3000 on one host, 3 share each of 40 notices and 2 share each of 40 others.
+    notices = [" ".join(f"n{k}w{j}" for j in range(10)) for k in range(80)]
+    shared = [notices[k] for k in range(80) for _ in range(3 if k < 40 else 2)]
+    rows = [(i, f"http://h.example/{i}", f"<div>{n}</div><p>page {i} says something</p>") for i, n in enumerate(shared)]
+    rows += [(i, f"http://h.example/{i}", f"<p>page {i}</p>") for i in range(len(rows), 3000)] + [(3000, "http://h.example/", "")]
+    found = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert len(found) == len(rows) and found[2999] == "page 2999" and found[3000] == ""
+    for i, notice in enumerate(shared):
+        own = f"page {i} says something"
+        assert found[i] == (own if i < 120 else f"{notice}\n{own}")
+
+
+def test_large_and_small_hosts_give_equal_texts(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(i, f"http://h{i % 3}.example/{i}", "".join(f"<p>{' '.join(rng.choices('ab', k=rng.randrange(14)))}</p>" for _ in range(3))) for i in range(150)]
+    pages = spark.createDataFrame([*rows, *rows[:9]], "page_id bigint, url string, html string")
+    small = sorted(map(tuple, extract_text(pages).collect()))
+    monkeypatch.setattr("rodovia.llm.web_text.GROUP_PAGES", 1)
+    assert sorted(map(tuple, extract_text(pages).collect())) == small
+
+
 def test_repeated_words_match_all_windows():
     rng = np.random.default_rng(0)
     words, page = rng.integers(0, 2, 600).astype(np.uint64), np.repeat(np.arange(30), 20)
