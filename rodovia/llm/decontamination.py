@@ -1,17 +1,20 @@
 """Find passages of benchmark items in documents, also with small edits.
 
 An item is found where the edit distance between its words and some run of a document's
-words is at most a fifth of the item's length. The search runs in four steps:
+words is at most a fifth of the item's length. Long items are cut into pieces of equal length;
+where an item is found, edits make up at most a fifth of one of its pieces, too. The search
+runs in four steps:
 
-1. Windows as long as an item begin at every word. One goes on if enough of its word pairs
+1. Windows as long as a piece begin at every word. One goes on if enough of its word pairs
    occur in the benchmark; an edit breaks two pairs at most, so no match is lost here. The
    pairs are kept in a bitmap of fixed size, whatever the size of the benchmark.
-2. A random walk (CGK embedding) reads each window and item: after each step it stays at a
+2. A random walk (CGK embedding) reads each window and piece: after each step it stays at a
    word or moves on, as a random function of word and step says. After an edit the walks of
    two similar texts soon fall into step again, so that most places of their traces agree.
-3. Each of many such walks gives a key from a few sampled places; windows and items that
+   In long texts the walks drift apart, which is why only short pieces are compared.
+3. Each of many such walks gives a key from a few sampled places; windows and pieces that
    share a key are candidates. ``repeats`` sets how many keys reach the recall wanted.
-4. The exact edit distance decides.
+4. The exact edit distance between the whole item and the words around the window decides.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodovia.llm.frames import DOCUMENTS
+from rodovia.llm.jaccard import BROADCAST_IDS
 from rodovia.llm.words import find_words, mix, portions
 from rodovia.sources.tables import load_table
 
@@ -32,13 +36,15 @@ BENCHMARK = "benchmark"
 PAIR_BITS = 1 << 20
 SHARE = 5  # one edit is allowed for so many words of an item
 MIN_WORDS = 5
+PIECE = 26  # words of a piece at most
 SAMPLED = 3  # places of a trace that make a key
-AGREEMENT = 0.6  # share of places in which traces of matching texts agree at least
+AGREEMENT = 0.6  # share of places in which traces of matching pieces agree at least
 RECALL = 0.995
+COMPARED = 1 << 20  # words of texts that are compared with items in one step
 
 
 def repeats(recall: float = RECALL) -> int:
-    """Keys needed so that matching texts share one with probability ``recall``."""
+    """Keys needed so that matching pieces share one with probability ``recall``."""
     return math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT**SAMPLED))
 
 
@@ -51,7 +57,7 @@ def _size_class(n: int) -> int:
 
 
 def _longest(size: int) -> int:
-    """The longest item that windows of this size stand for."""
+    """The longest piece that windows of this size stand for."""
     return size + max(1, size // 4) - 1
 
 
@@ -77,27 +83,36 @@ def trace_keys(windows: np.ndarray, count: int) -> np.ndarray:
     return keys
 
 
-def edit_distances(items: list[np.ndarray], runs: list[np.ndarray]) -> np.ndarray:
-    """For each item the least edit distance between it and some beginning of its run."""
-    rows, wide = len(items), max(map(len, runs), default=0)
-    run = np.zeros((rows, wide), np.uint64)
-    for i, r in enumerate(runs):
-        run[i, : len(r)] = r
+def nearest_runs(items: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each item the least edit distance to any run of its text's words, and where that run begins.
+
+    Costs hold the edits in their upper and the begin in their lower half, so that of equally
+    good runs the first one wins.
+    """
+    rows, wide = len(items), max(map(len, texts), default=0)
+    text = np.zeros((rows, wide), np.uint64)
+    for i, t in enumerate(texts):
+        text[i, : len(t)] = t
     length = np.array([len(x) for x in items], np.int64)
     item = np.zeros((rows, int(length.max(initial=0))), np.uint64)
     for i, x in enumerate(items):
         item[i, : len(x)] = x
-    column = np.arange(wide + 1)
-    inside = column <= np.array([len(r) for r in runs], np.int64)[:, None]
+    column, edit = np.arange(wide + 1), np.int64(1 << 32)
+    inside = column <= np.array([len(t) for t in texts], np.int64)[:, None]
     cost = np.broadcast_to(column, (rows, wide + 1)).copy()
-    best = np.where(length == 0, 0, np.iinfo(np.int64).max)
+    best = np.zeros(rows, np.int64)
     for i in range(item.shape[1]):
-        new = cost + 1
-        new[:, 1:] = np.minimum(new[:, 1:], cost[:, :-1] + (run != item[:, i : i + 1]))
-        cost = np.minimum.accumulate(new - column, axis=1) + column
+        new = cost + edit
+        new[:, 1:] = np.minimum(new[:, 1:], cost[:, :-1] + edit * (text != item[:, i : i + 1]))
+        cost = np.minimum.accumulate(new - column * edit, axis=1) + column * edit
         done = length == i + 1
         best[done] = np.where(inside[done], cost[done], np.iinfo(np.int64).max).min(axis=1)
-    return best
+    return best // edit, best % edit
+
+
+def _step(words: int) -> int:
+    """Edits move a place in an item of so many ``words`` by less than this."""
+    return words // SHARE + 1
 
 
 def _with_offsets(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
@@ -109,30 +124,62 @@ def _with_offsets(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """(item_id, size, keys, item) for each different item; of equal ones the smallest id."""
+    """(item_id, item, pieces) for each different item; of equal ones the smallest id."""
 
     def read(texts: pa.Array) -> pa.Array:
         words = find_words(texts)
         return pa.ListArray.from_arrays(pa.array(words.first.astype(np.int32)), pa.array(words.hashes().view(np.int64)))
 
-    def keys(items: pa.Array) -> pa.Array:
+    def pieces(items: pa.Array) -> pa.Array:
         out = []
         for item in items:
             words = np.array(item.as_py(), np.int64).view(np.uint64)
-            size = _size_class(len(words))
-            out.append({"size": size, "keys": trace_keys(words[None, :size], repeats())[0].view(np.int64)})
-        return pa.array(out, pa.struct([("size", pa.int32()), ("keys", pa.list_(pa.int64()))]))
+            length = len(words) // -(-len(words) // PIECE)
+            size = _size_class(length)
+            starts = np.arange(0, len(words) - length + 1, length)
+            keys = trace_keys(words[starts[:, None] + np.arange(size)], repeats()).view(np.int64)
+            out.append([{"start": a, "size": size, "keys": k} for a, k in zip(starts.tolist(), keys)])
+        return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("size", pa.int32()), ("keys", pa.list_(pa.int64()))])))
 
     return (
         benchmark.select("item_id", F.arrow_udf(read, "array<bigint>")("text").alias("item"))
         .filter(F.size("item") >= MIN_WORDS)
         .groupBy("item")
         .agg(F.min("item_id").alias("item_id"))
-        .withColumn("k", F.arrow_udf(keys, "struct<size: int, keys: array<bigint>>")("item"))
-        .select("item_id", "item", "k.*")
+        .select("item_id", "item", F.arrow_udf(pieces, "array<struct<start: bigint, size: int, keys: array<bigint>>>")("item").alias("pieces"))
     )
 
 
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The place with the fewest edits for each of the ``places`` at which a text may hold an item."""
+    found: list[tuple] = []
+    widest = 0
+
+    def compared() -> pa.RecordBatch:
+        ids, item_ids, items, begins, texts = zip(*found)
+        edits, start = nearest_runs(items, texts)
+        return pa.record_batch({"doc_id": ids, "item_id": item_ids, "words": [len(x) for x in items], "first_word": start + begins, "edits": edits})
+
+    for batch in batches:
+        for skipped, texts in _with_offsets(batch["text"]):
+            words = find_words(texts)
+            hashes, first = words.hashes(), words.first.tolist()
+            for i in range(len(texts)):
+                doc_id, own = batch["doc_id"][skipped + i].as_py(), hashes[first[i] : first[i + 1]]
+                for place in batch["places"][skipped + i]:
+                    item = place["item"].values.to_numpy().view(np.uint64)
+                    step = _step(len(item))
+                    begin = max(0, (place["part"].as_py() - 1) * step - PIECE)
+                    text = own[begin : begin + 3 * step + 2 * PIECE + len(item) + len(item) // SHARE]
+                    widest = max(widest, len(text))
+                    found.append((doc_id, place["item_id"].as_py(), item, begin, text))
+                    if len(found) * widest >= COMPARED:
+                        yield compared()
+                        found, widest = [], 0
+    if found:
+        yield compared()
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where ``docs`` (doc_id, text) hold items of ``benchmark`` (item_id, text).
 
@@ -147,10 +194,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return pa.array([_pairs(np.array(x.as_py(), np.int64).view(np.uint64)) for x in lists], pa.list_(pa.int64()))
 
     known = np.zeros(PAIR_BITS, bool)
+    pieces = items.select("item_id", "item", F.inline("pieces"))
     places = items.select(F.explode(F.arrow_udf(pair_places, "array<bigint>")("item")).alias("p")).distinct()
     known[places.toArrow()["p"].to_numpy()] = True
     bitmap = np.packbits(known)
-    sizes = [r["size"] for r in items.select("size").distinct().collect()]
+    sizes = [r["size"] for r in pieces.select("size").distinct().collect()]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(bitmap).astype(bool)
@@ -170,35 +218,36 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for at in np.array_split(start, len(start) // 4096 + 1):
                     if len(at):
                         keys = trace_keys(hashes[at[:, None] + np.arange(size)], repeats())
-                        reach = np.minimum(first[owner[at] + 1], at + _longest(size) + _longest(size) // SHARE)
                         yield pa.record_batch(
                             {
                                 "doc_id": ids[owner[at]],
                                 "first_word": at - first[owner[at]],
                                 "size": np.full(len(at), size, np.int32),
                                 "keys": pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
-                                "run": pa.array([hashes[a:b].view(np.int64) for a, b in zip(at, reach)], pa.list_(pa.int64())),
                             }
                         )
 
-    found = (
-        docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"])
-        .filter("doc_id is not null and text is not null")
-        .mapInArrow(windows, "doc_id bigint, first_word bigint, size int, keys array<bigint>, run array<bigint>")
-    )
-
-    def distance(item: pa.Array, run: pa.Array) -> pa.Array:
-        lists = [[np.array(x.as_py(), np.int64).view(np.uint64) for x in side] for side in (item, run)]
-        return pa.array(edit_distances(*lists))
+    docs = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"]).filter("doc_id is not null and text is not null")
+    found = docs.mapInArrow(windows, "doc_id bigint, first_word bigint, size int, keys array<bigint>")
 
+    # Candidates near each other are compared once, with all words around them.
+    part = F.floor((F.col("first_word") - F.col("start")) / (F.floor(F.size("item") / SHARE) + 1))
     candidates = (
-        found.select("doc_id", "first_word", "size", "run", F.posexplode("keys").alias("walk", "key"))
-        .join(items.select("item_id", "item", "size", F.posexplode("keys").alias("walk", "key")), ["size", "walk", "key"])
-        .dropDuplicates(["doc_id", "first_word", "size", "item_id"])
+        found.select("doc_id", "first_word", "size", F.posexplode("keys").alias("walk", "key"))
+        .join(pieces.select("item_id", "item", "start", "size", F.posexplode("keys").alias("walk", "key")), ["size", "walk", "key"])
+        .select("doc_id", "item_id", "item", part.alias("part"))
+        .dropDuplicates(["doc_id", "item_id", "part"])
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("item_id", "item", "part")).alias("places"))
+        .checkpoint()
     )
+    ids = candidates.select("doc_id")
+    if ids.count() <= BROADCAST_IDS:  # else all texts move to the candidates
+        docs = docs.join(F.broadcast(ids), "doc_id", "left_semi")
     return (
-        candidates.withColumn("edits", F.arrow_udf(distance, "bigint")("item", "run"))
-        .filter(F.col("edits") * SHARE <= F.size("item"))
+        docs.join(candidates, "doc_id")
+        .mapInArrow(_compare, "doc_id bigint, item_id bigint, words bigint, first_word bigint, edits bigint")
+        .filter(F.col("edits") * SHARE <= F.col("words"))
         .groupBy("doc_id", "item_id")
         .agg(F.min(F.struct("edits", "first_word")).alias("best"))
         .select("doc_id", "item_id", "best.first_word", "best.edits")

@@ -130,6 +130,27 @@ def test_benchmark_passages_are_found_also_with_edits(spark):
     assert find_benchmark_passages(spark.createDataFrame(docs, "doc_id bigint, text string"), empty).count() == 0
 
 
+def test_long_benchmark_items_are_found_at_the_greatest_number_of_edits(spark):
+    rng = random.Random(8)
+    items = [_prose(rng, n) for n in (57, 135, 263) for _ in range(40)]
+    docs, planted = [], {}
+    for i, item in enumerate(items):
+        words = list(item)
+        for k, at in enumerate(sorted(rng.sample(range(1, len(item)), len(item) // 5), reverse=True)):
+            words[at : at + (i % 2 == 0 or k % 3 > 0)] = [] if i % 2 and k % 3 == 1 else [f"changed{k}"]
+        docs.append((i, " ".join([*_prose(rng, 70), *words, *_prose(rng, 70)])))
+        planted[i, i] = 70
+    over = list(items[0])
+    over[2:48:4] = ["changed"] * 12
+    docs.append((999, " ".join(over)))
+    found = find_benchmark_passages(
+        spark.createDataFrame(docs, "doc_id bigint, text string"),
+        spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string"),
+    ).collect()
+    assert {(r["doc_id"], r["item_id"]): r["first_word"] for r in found} == planted
+    assert all(r["edits"] <= len(items[r["item_id"]]) // 5 for r in found)
+
+
 def test_packed_pieces_make_up_every_document_without_padding(spark):
     rng = random.Random(11)
     texts = [None, "", "é x  y", "word " * 9000, *(" ".join(_prose(rng, rng.randrange(400))) for _ in range(200))]
