@@ -56,14 +56,29 @@ def _cells(silver: DataFrame, size: float) -> DataFrame:
     )
 
 
+def _with_peaks(cells: DataFrame) -> DataFrame:
+    """``cells`` with their link ``centre`` followed to the cell that links to itself.
+
+    Each round doubles the length of the links, so that the rounds grow with the logarithm
+    of the longest chain of cells, which the map bounds.
+    """
+    while True:
+        cells = cells.checkpoint()
+        links = cells.select(F.struct("own.n", "cy", "cx").alias("centre"), F.col("centre").alias("next"))
+        followed = cells.join(links, "centre")
+        if followed.filter("next != centre").isEmpty():
+            return cells
+        cells = followed.select("cy", "cx", "own", F.col("next").alias("centre"))
+
+
 def hotspots(silver: DataFrame, size: float = CELL_DEGREES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Hotspots: busy grid cells, each with the neighbouring cells that belong to it.
+    """Hotspots: busy grid cells, each with the cells around it that lead up to it.
 
     Coordinates inside the country are snapped to cells of ``size`` degrees. Each cell
     joins the busiest cell of the 3 x 3 block around it (ties go to the greater row, then
-    column), so an accident belongs to one group at most. A group whose centre is busier
-    than all its neighbours is a hotspot if it holds at least ``min_share`` of all located
-    accidents, a threshold that means the same for one month as for all years. Each hotspot
+    column), and with it the cell that this one joins, up to a peak that is busier than all
+    its neighbours. So every located accident belongs to exactly one group. A group is a
+    hotspot if it holds at least ``min_share`` of all located accidents, a threshold that means the same for one month as for all years. Each hotspot
     reports the mean position of its accidents and the extent of its cells, and is
     numbered by deaths. All steps after the first aggregate run on rows per cell, whose
     number is bounded by the map.
@@ -78,8 +93,7 @@ def hotspots(silver: DataFrame, size: float = CELL_DEGREES, min_share: float = M
         .agg(F.max(own).alias("own"), F.max(F.struct("cell.n", "cell.cy", "cell.cx")).alias("centre"))
         .where(F.col("own").isNotNull())
     )
-    groups = joined.groupBy("centre").agg(
-        F.bool_or((F.col("centre.cy") == F.col("cy")) & (F.col("centre.cx") == F.col("cx"))).alias("peak"),
+    groups = _with_peaks(joined).groupBy("centre").agg(
         (F.sum("own.slat") / F.sum("own.n")).alias("latitude"),
         (F.sum("own.slon") / F.sum("own.n")).alias("longitude"),
         F.round(F.min("cy") * size, 6).alias("lat_min"),
@@ -91,7 +105,7 @@ def hotspots(silver: DataFrame, size: float = CELL_DEGREES, min_share: float = M
         F.sum("own.m").cast("bigint").alias("mortos"),
     )
     located = F.sum("acidentes").over(Window.partitionBy())
-    found = groups.withColumn("located", located).where(F.col("peak") & (F.col("acidentes") >= min_share * F.col("located")))
+    found = groups.withColumn("located", located).where(F.col("acidentes") >= min_share * F.col("located"))
     order = Window.orderBy(F.desc("mortos"), F.desc("acidentes"), "centre")
     return found.withColumn("hotspot", F.row_number().over(order)).select(
         "hotspot", "latitude", "longitude", "lat_min", "lat_max", "lon_min", "lon_max", "celulas", "acidentes", "mortos"

@@ -116,6 +116,20 @@ def test_hotspots_match_brute_force(spark):
     assert [r["hotspot"] for r in got] == [1, 2]
 
 
+def test_hotspots_hold_all_cells_that_lead_up_to_their_peak(spark):
+    # Invented coordinates: nine cells in a row, each busier than the one before, and a far cell.
+    pts = [(-10.5, -50.5 + i) for i in range(9) for _ in range(i + 1)] + [(-20.5, -40.5)] * 5
+    df = spark.createDataFrame([(lat, lon, 1) for lat, lon in pts], "latitude double, longitude double, mortos int")
+    got = spatial.hotspots(df, size=1.0, min_share=0.0).collect()
+    assert [(r["celulas"], r["acidentes"], r["lon_min"], r["lon_max"]) for r in got] == [(9, 45, -51.0, -42.0), (1, 5, -41.0, -40.0)]
+
+
+def test_all_located_accidents_are_in_one_group(spark, folder):
+    silver = accidents_silver(spark, folder)
+    located = silver.where(F.col("latitude").between(*spatial.LATITUDE_RANGE) & F.col("longitude").between(*spatial.LONGITUDE_RANGE))
+    assert sum(r["acidentes"] for r in spatial.hotspots(silver, min_share=0.0).collect()) == located.count()
+
+
 def test_hotspots_share_no_accident_and_do_not_depend_on_the_amount_of_data(spark, folder):
     silver = accidents_silver(spark, folder)
     once = spatial.hotspots(silver).collect()
