@@ -14,8 +14,15 @@ import pyarrow as pa
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 SPAN = 1 << 18  # bytes hashed in one step
 
-_SPACE = np.zeros(256, bool)
-_SPACE[list(WHITE_SPACE)] = True
+
+def byte_table(values: bytes) -> np.ndarray:
+    """For each byte, whether it is among ``values``."""
+    table = np.zeros(256, bool)
+    table[list(values)] = True
+    return table
+
+
+_SPACE = byte_table(WHITE_SPACE)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -91,11 +98,12 @@ def portions(texts: pa.Array, size: int = 1 << 20) -> list[pa.Array]:
     return [texts.slice(a, b - a) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
 
 
-def find_words(texts: pa.Array) -> Words:
+def find_words(texts: pa.Array, between: np.ndarray = _SPACE) -> Words:
+    """Words of ``texts``; ``between`` tells for each byte whether it separates words."""
     data, at = utf8(texts)
     solid = np.ones(len(data) + 2, bool)
     solid[0] = solid[-1] = False
-    np.logical_not(_SPACE[data], out=solid[1:-1])
+    np.logical_not(between[data], out=solid[1:-1])
     # A text's end also ends its last word.
     inner = at[1:-1]
     edges = solid[1:] != solid[:-1]
