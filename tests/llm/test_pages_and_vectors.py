@@ -1,6 +1,8 @@
 import random
+import time
 
 import numpy as np
+import pytest
 
 from rodovia.llm.components import connected_components
 from rodovia.llm.neighbours import nearest_neighbours
@@ -18,6 +20,44 @@ def test_article_text_without_its_surroundings():
     assert text_blocks("") == [] and text_blocks("<p>cut <b") == ["cut <b"]
 
 
+@pytest.mark.parametrize(
+    "html, blocks",
+    [
+        ('<div class="layout has-sidebar"><article><p>Text</p></article></div>', ["Text"]),
+        ('<article class="post comments-open"><p>Text</p></article>', ["Text"]),
+        ('<body class="no-comments"><p>Text</p></body>', ["Text"]),
+        ('<div class="widget"><h1>Title</h1><p>Text</p></div>', ["Title", "Text"]),
+        ("<form><nav>Menu</nav><article>Text</article></form>", ["Text"]),
+        ("<form><p>Text</p><button>Go</button></form>", ["Text"]),
+        ("<p>Text</p><form>Name</form>", ["Text"]),
+        ("<main>A text</main><article>Teaser</article>", ["A text"]),
+        ("<main><p>A long text</p><article>Tease</article></main>", ["A long text", "Tease"]),
+        ("<main><p>Links</p><article>A long text</article></main>", ["A long text"]),
+        ('<p>one <span class="social">two</span> three</p>', ["one three"]),
+        ('<article>Text</article><div class="comments"><article class="comment">Reply</article></div>', ["Text"]),
+        ('<article>Text</article><div id="comments"><article>Reply</article></div>', ["Text"]),
+        ('<nav><h1>Menu</h1></nav><div class="ad">Buy</div>', []),
+    ],
+)
+def test_main_text_in_many_layouts(html, blocks):
+    assert text_blocks(html) == blocks
+
+
+@pytest.mark.parametrize("part", ["<a ", "</a ", '<a "', "<a '", "<!-- ", "<script ", "<p>x", '<div class="ad">', "&amp", "<"])
+def test_a_megabyte_of_broken_markup_is_read_quickly(part):
+    began = time.process_time()
+    text_blocks(part * ((1 << 20) // len(part)))
+    assert time.process_time() - began < 3
+
+
+def test_odd_pages(spark):
+    schema = "page_id bigint, url string, html string"
+    assert extract_text(spark.createDataFrame([], schema)).count() == 0
+    rows = [(1, None, None), (2, "x", ""), (None, "http://a.b", "<article>t</article>"), (4, None, "<p>" + "w " * 300_000)]
+    found = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {1: "", 2: "", None: "t", 4: ("w " * 300_000).strip()}
+
+
 def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     notice = "Welcome to our site please read the terms of use carefully"
     rows = [(i, f"http://h.example/{i}", f"<div>{notice}</div><p>page {i} says something</p>") for i in range(5)]
