@@ -16,6 +16,9 @@ TOKENIZER = "byte_bpe_50k.tiktoken"
 # How the vocabulary's texts are split before pairs of bytes are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A text that is one token wherever it stands; its id follows those of the vocabulary.
+END_OF_TEXT = "<|endoftext|>"
+
 # Bytes beside which a space surely begins a token: no white space, nor a part of one.
 _PLAIN = np.zeros(256, bool)
 _PLAIN[33:127] = True
@@ -35,9 +38,17 @@ def _tokenizer(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    width = np.zeros(max(ranks.values()) + 1, np.int64)
+    special = {END_OF_TEXT: max(ranks.values()) + 1}
+    width = np.zeros(len(ranks) + 1, np.int64)
     width[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), width
+    width[-1] = len(END_OF_TEXT)
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special), width
+
+
+def _encode(encoding, text: str) -> list[int]:
+    if END_OF_TEXT in text:
+        return encoding.encode(text, allowed_special="all")
+    return encoding.encode_ordinary(text)
 
 
 def _pieces(data: np.ndarray, at: np.ndarray) -> Words:
@@ -72,9 +83,9 @@ def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     outer = outer[where]
     raw = data.tobytes()
     ends = list(zip(pieces.start[where].tolist(), pieces.end[where].tolist()))
-    alone = [encoding.encode_ordinary(raw[a:b].decode()) for (a, b), out in zip(ends, outer) if out]
+    alone = [_encode(encoding, raw[a:b].decode()) for (a, b), out in zip(ends, outer) if out]
     joined = b"".join([raw[a:b] for (a, b), out in zip(ends, outer) if not out]).decode()
-    inner = np.array(encoding.encode_ordinary(joined), np.uint32)
+    inner = np.array(_encode(encoding, joined), np.uint32)
     reached = np.cumsum(width[inner])
     stops = np.searchsorted(reached, np.cumsum((pieces.end - pieces.start)[where][~outer])) + 1
     size = np.zeros(len(where), np.int64)
