@@ -143,17 +143,18 @@ def candidate_spans(text: str | None) -> list[dict]:
 def vote_probabilities(votes: list[str], counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Probability of personal data for each vote pattern, by expectation-maximisation.
 
-    Each labeler has its own frequencies of +, 0 and - on true and on false candidates.
+    Each labeler has its own frequencies of + and - on true and on false candidates. Having no
+    opinion says nothing about a candidate.
     """
-    signs = np.array([["+0-".index(v) for v in pattern] for pattern in votes]).reshape(-1, LABELERS)
-    true = 1 / (1 + np.exp(-1.5 * (1 - signs).sum(axis=1)))
+    signs = np.array([["+-0".index(v) for v in pattern] for pattern in votes]).reshape(-1, LABELERS)
+    true = 1 / (1 + np.exp(-1.5 * ((signs == 0).sum(axis=1) - (signs == 1).sum(axis=1))))
     for _ in range(rounds):
         chance = []
         for weight in (counts * true, counts * (1 - true)):
             log = np.log((weight.sum() + 1) / (counts.sum() + 2))
             for labeler in signs.T:
-                seen = np.bincount(labeler, weights=weight, minlength=3) + 0.5
-                log = log + np.log(seen / seen.sum())[labeler]
+                seen = np.bincount(labeler, weights=weight, minlength=3)[:2] + 0.5
+                log = log + np.append(np.log(seen / seen.sum()), 0)[labeler]
             chance.append(log)
         true = 1 / (1 + np.exp(np.clip(chance[1] - chance[0], -50, 50)))
     return true

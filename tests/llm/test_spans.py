@@ -62,6 +62,25 @@ def test_personal_data_of_odd_rows_keeps_base_spans(spark):
         assert {(s["start"], s["end"]) for s in row["base"]} <= {(s["start"], s["end"]) for s in row["spans"]}
 
 
+def test_hidden_addresses_and_local_phone_numbers_are_found_among_other_numbers(spark):
+    rng = random.Random(6)
+
+    def digits(n: int) -> str:
+        return "".join(rng.choices("0123456789", k=n))
+
+    made = [
+        lambda: f"write to ann{digits(3)} [at] mail{digits(1)} [dot] com today",
+        lambda: f"please call me at ({digits(3)}) {digits(3)}-{digits(4)}",
+        lambda: f"invoice {digits(3)}-{digits(3)}-{digits(4)} was sent",
+        lambda: f"the part {digits(3)} {digits(3)} {digits(4)} fits",
+    ]
+    rows = [(i, made[i % 4]()) for i in range(400)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    hits = [r["doc_id"] for r in found if r["spans"]]
+    true = sum(i % 4 < 2 for i in hits)
+    assert true >= 0.95 * 200 and true >= 0.95 * len(hits)
+
+
 def test_classifier_follows_reliable_labelers():
     rows = [("card", "+++0", "card|16||ss|True", 500), ("card", "0--0", "card|16||ss|False", 300)]
     assert accepted_traits(rows) == ["card|16||ss|True"]
