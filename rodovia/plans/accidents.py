@@ -40,7 +40,7 @@ from rodovia.functions import (
     percent_of,
     severity,
 )
-from rodovia.operators.cleaning import cast_columns, drop_incomplete, impute_sentinel, qcol
+from rodovia.operators.cleaning import all_present, cast_columns, drop_incomplete, impute_sentinel, null_columns, qcol
 from rodovia.plans import sqltext as sq
 from rodovia.sources.delimited import read_delimited
 from rodovia.sources.lake import (
@@ -184,6 +184,12 @@ def silver(bronze: DataFrame) -> DataFrame:
     return enrich(apply_types(clean(bronze)))
 
 
+def rejected(bronze: DataFrame) -> DataFrame:
+    """Bronze rows that silver leaves out, whole, with the names of their NULL columns in ``motivos``."""
+    reasons = F.array_sort(null_columns(bronze.columns))
+    return bronze.where(~all_present(bronze.columns)).withColumn("motivos", reasons)
+
+
 def accidents_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows of the accident table of ``data_dir``, computed lazily."""
     return to_bronze(load_table(spark, data_dir, ACCIDENTS))

@@ -56,6 +56,43 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file on any filesystem."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file in one step; an error if there is one already.
+
+    The text is written beside it first, so that no reader meets a part of it.
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    _, draft = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex}")
+    fs.mkdirs(hpath.getParent())
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    if fs.exists(hpath) or not fs.rename(draft, hpath):
+        fs.delete(draft, False)
+        raise FileExistsError(f"{path} exists already; another job has changed this table")
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name on its filesystem; a file of that name is replaced."""
+    fs, old = _fs_and_path(spark, source)
+    _, new = _fs_and_path(spark, target)
+    fs.mkdirs(new.getParent())
+    if fs.exists(new):
+        fs.delete(new, False)
+    if not fs.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table folder carries the marker of a finished write."""
     return path_exists(spark, posixpath.join(path, SUCCESS_MARKER))
