@@ -42,7 +42,7 @@ from rodovia.functions import (
 )
 from rodovia.operators.cleaning import all_present, cast_columns, drop_incomplete, impute_sentinel, null_columns, qcol
 from rodovia.plans import sqltext as sq
-from rodovia.sources.delimited import read_delimited
+from rodovia.sources.delimited import delivered_lines, rows_by_header
 from rodovia.sources.lake import (
     check_not_inside,
     layer_path,
@@ -211,10 +211,11 @@ def read_published_silver(spark: SparkSession, lake_root: str, table: str = TABL
 
 @dataclass
 class PipelineRun:
-    """Where a pipeline run wrote its layers, the published silver and its counts."""
+    """Where a pipeline run wrote its tables, the published silver and its counts."""
 
     bronze_path: str
     silver_path: str
+    quarantine_path: str
     silver: DataFrame
     metrics: dict
 
@@ -251,32 +252,40 @@ def run_pipeline(
     table: str = TABLE,
     sources: Sequence[str] = (),
 ) -> PipelineRun:
-    """Raw rows to a bronze and a silver layer under ``lake_root``.
+    """Raw rows to a bronze and a silver layer and a quarantine under ``lake_root``.
 
     Bronze goes to ``<root>/bronze/<table>`` partitioned by year then state,
-    silver to ``<root>/silver/<table>`` partitioned by year; both replace the
-    previous table whole, so a repeated run gives the same two tables. Rows
+    silver to ``<root>/silver/<table>`` partitioned by year, and the bronze rows
+    that silver leaves out, with their reasons, to ``<root>/quarantine/<table>``.
+    All replace the previous table whole, so a repeated run gives the same tables. Rows
     with a NULL year or state go to the null partitions of bronze.
     ``sources`` lists paths the raw rows are read from, which the job refuses
     to overwrite.
     """
     bronze_path = layer_path(lake_root, "bronze", table)
     silver_path = layer_path(lake_root, "silver", table)
+    quarantine_path = layer_path(lake_root, "quarantine", table)
     check_not_inside(bronze_path, sources)
     write_partitioned(to_bronze(raw), bronze_path, BRONZE_KEYS)
     published, metrics = bronze_to_silver_layer(spark, bronze_path, silver_path, raw.columns)
-    return PipelineRun(bronze_path, silver_path, published, metrics)
+    bronze = read_layer(spark, bronze_path, bronze_schema(raw.columns), require_complete=True)
+    write_partitioned(rejected(bronze), quarantine_path, ())
+    return PipelineRun(bronze_path, silver_path, quarantine_path, published, metrics)
 
 
 def run_file_pipeline(
     spark: SparkSession, landing: str, lake_root: str, table: str = TABLE
 ) -> PipelineRun:
-    """Delivered ``;``-separated files under ``landing`` to bronze and silver.
+    """Delivered ``;``-separated files under ``landing`` to bronze, silver and quarantine.
 
-    Every file in the folder is read, every field as text; each delivered
-    file keeps the name it was delivered under, which becomes ``arquivo``.
+    Every file in the folder is read, every field as text and found by its name
+    in the file's own header; each delivered file keeps the name it was delivered
+    under, which becomes ``arquivo``. Files that lack a field are not loaded:
+    ``<root>/incomplete/<table>`` lists them with the missing names.
     """
-    raw = read_delimited(spark, landing, SOURCE_FIELDS, FILE_COLUMN)
+    raw, incomplete = rows_by_header(delivered_lines(spark.read.text(landing)), SOURCE_FIELDS)
+    check_not_inside(layer_path(lake_root, "incomplete", table), [landing])
+    write_partitioned(incomplete, layer_path(lake_root, "incomplete", table), ())
     return run_pipeline(spark, raw, lake_root, table, sources=[landing])
 
 

@@ -82,17 +82,6 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} exists already; another job has changed this table")
 
 
-def move_file(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file another name on its filesystem; a file of that name is replaced."""
-    fs, old = _fs_and_path(spark, source)
-    _, new = _fs_and_path(spark, target)
-    fs.mkdirs(new.getParent())
-    if fs.exists(new):
-        fs.delete(new, False)
-    if not fs.rename(old, new):
-        raise OSError(f"{source} could not be moved to {target}")
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table folder carries the marker of a finished write."""
     return path_exists(spark, posixpath.join(path, SUCCESS_MARKER))

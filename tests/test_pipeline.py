@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
 from collections import Counter
 
 import pytest
@@ -19,8 +20,9 @@ from rodovia.plans.accidents import (
     silver,
     to_bronze,
 )
-from rodovia.sources.delimited import read_delimited
+from rodovia.sources.delimited import delivered_lines, read_delimited, rows_by_header
 from rodovia.sources.lake import SUCCESS_MARKER, read_layer
+from rodovia.sources.tables import load_table
 
 # A delivered file invented for the test, with one fault per line.
 GOLDEN_HEADER = (
@@ -209,3 +211,28 @@ def test_reports_aggregate_before_the_shuffle(spark, data_root):
         assert "partial_count" in plan, job.__name__
         assert "EvalPython" not in plan, job.__name__
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
+
+
+def test_fields_are_found_by_each_files_own_header(spark, scratch):
+    # Invented files: reordered, upper-case, with an unknown field, with a repeated header, and lacking a field.
+    files = {
+        "a.csv": "c;A;b\r\n3;1;2\r\n\r\nc;A;b\r\n\"x;\"\"y\";;\"\"\r\n",
+        "b.csv": "\ufeffA;extra;B;C\n1;x;2;3;4\n1;x\n",
+        "c.csv": "a;b\n1;2\n",
+        "d.csv": "",
+    }
+    for name, text in files.items():
+        pathlib.Path(scratch, name).write_text(text, encoding="utf-8")
+    rows, incomplete = rows_by_header(delivered_lines(spark.read.text(scratch)), ("a", "b", "c"))
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted(
+        [("1", "2", "3", "a.csv"), (None, None, 'x;"y', "a.csv"), ("1", "2", "3", "b.csv"), ("1", None, None, "b.csv")], key=str
+    )
+    assert [tuple(r) for r in incomplete.collect()] == [("c.csv", ["c"])]
+
+
+def test_a_run_keeps_what_silver_leaves_out(spark, data_root, scratch):
+    raw = load_table(spark, os.path.join(data_root, "sf0.001"), "acidentes")
+    run = run_pipeline(spark, raw, scratch)
+    left = spark.read.parquet(run.quarantine_path)
+    assert left.count() + run.silver.count() == raw.count()
+    assert left.where("size(motivos) = 0").count() == 0
