@@ -7,7 +7,7 @@ runs in four steps:
 
 1. Windows as long as a piece begin at every word. One goes on if enough of its word pairs
    occur in the benchmark; an edit breaks two pairs at most, so no match is lost here. The
-   pairs are kept in a bitmap of fixed size, whatever the size of the benchmark.
+   pairs are kept in a bitmap of two bytes for each word of the benchmark.
 2. A random walk (CGK embedding) reads each window and piece: after each step it stays at a
    word or moves on, as a random function of word and step says. After an edit the walks of
    two similar texts soon fall into step again, so that most places of their traces agree.
@@ -15,6 +15,8 @@ runs in four steps:
 3. Each of many such walks gives a key from a few sampled places; windows and pieces that
    share a key are candidates. ``repeats`` sets how many keys reach the recall wanted.
 4. The exact edit distance between the whole item and the words around the window decides.
+
+Items of fewer than five words allow no edit, so one key finds them.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from rodovia.llm.words import find_words, mix, portions
 from rodovia.sources.tables import load_table
 
 BENCHMARK = "benchmark"
-PAIR_BITS = 1 << 20
+PAIR_BITS = 16  # bits of the bitmap for each word of the benchmark
 SHARE = 5  # one edit is allowed for so many words of an item
 MIN_WORDS = 5
 PIECE = 26  # words of a piece at most
@@ -50,6 +52,8 @@ def repeats(recall: float = RECALL) -> int:
 
 def _size_class(n: int) -> int:
     """The greatest window size, of a series that grows by a quarter, that is at most n."""
+    if n < MIN_WORDS:
+        return n
     size = MIN_WORDS
     while (larger := size + max(1, size // 4)) <= n:
         size = larger
@@ -58,12 +62,19 @@ def _size_class(n: int) -> int:
 
 def _longest(size: int) -> int:
     """The longest piece that windows of this size stand for."""
+    if size < MIN_WORDS:
+        return size
     return size + max(1, size // 4) - 1
 
 
-def _pairs(hashes: np.ndarray) -> np.ndarray:
-    """A place in the bitmap for each word and the next."""
-    return (mix(hashes[:-1] * np.uint64(3) + hashes[1:]) % np.uint64(PAIR_BITS)).astype(np.int64)
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A number of 63 bits for each pair of words."""
+    return (mix(first * np.uint64(3) + second) >> np.uint64(1)).astype(np.int64)
+
+
+def _keys(windows: np.ndarray) -> np.ndarray:
+    """Keys of rows of equally many word hashes; one is enough where no edit is allowed."""
+    return trace_keys(windows, repeats() if windows.shape[1] >= MIN_WORDS else 1).view(np.int64)
 
 
 def trace_keys(windows: np.ndarray, count: int) -> np.ndarray:
@@ -137,13 +148,13 @@ def _items(benchmark: DataFrame) -> DataFrame:
             length = len(words) // -(-len(words) // PIECE)
             size = _size_class(length)
             starts = np.arange(0, len(words) - length + 1, length)
-            keys = trace_keys(words[starts[:, None] + np.arange(size)], repeats()).view(np.int64)
+            keys = _keys(words[starts[:, None] + np.arange(size)])
             out.append([{"start": a, "size": size, "keys": k} for a, k in zip(starts.tolist(), keys)])
         return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("size", pa.int32()), ("keys", pa.list_(pa.int64()))])))
 
     return (
         benchmark.select("item_id", F.arrow_udf(read, "array<bigint>")("text").alias("item"))
-        .filter(F.size("item") >= MIN_WORDS)
+        .filter(F.size("item") > 0)
         .groupBy("item")
         .agg(F.min("item_id").alias("item_id"))
         .select("item_id", "item", F.arrow_udf(pieces, "array<struct<start: bigint, size: int, keys: array<bigint>>>")("item").alias("pieces"))
@@ -185,45 +196,55 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Gives one row for each document and item found in it: doc_id, item_id, first_word (from
     0) and edits, of the place with the fewest edits. Of equal items the smallest id counts.
-    Null texts are empty; items of fewer than 5 words could be anywhere and are not sought.
+    Null texts are empty and items without words are nowhere.
     Rows that share a doc_id are one document; rows without a doc_id are left out.
     """
     items = _items(benchmark).checkpoint()
 
-    def pair_places(lists: pa.Array) -> pa.Array:
-        return pa.array([_pairs(np.array(x.as_py(), np.int64).view(np.uint64)) for x in lists], pa.list_(pa.int64()))
+    def pair_numbers(lists: pa.Array) -> pa.Array:
+        """Each item's pairs of neighbours; a single word is paired with itself."""
+        words = (np.array(x.as_py(), np.int64).view(np.uint64) for x in lists)
+        return pa.array([_pairs(w[:-1], w[1:]) if len(w) > 1 else _pairs(w, w) for w in words], pa.list_(pa.int64()))
 
-    known = np.zeros(PAIR_BITS, bool)
     pieces = items.select("item_id", "item", F.inline("pieces"))
-    places = items.select(F.explode(F.arrow_udf(pair_places, "array<bigint>")("item")).alias("p")).distinct()
-    known[places.toArrow()["p"].to_numpy()] = True
-    bitmap = np.packbits(known)
+    total = items.agg(F.sum(F.size("item"))).first()[0] or 0
+    bits = 1 << max(20, (PAIR_BITS * total).bit_length())
+    pairs = items.select(F.explode(F.arrow_udf(pair_numbers, "array<bigint>")("item")).alias("p"))
+    known = np.zeros(bits, bool)
+    known[pairs.select((F.col("p") % bits).alias("p")).distinct().toArrow()["p"].to_numpy()] = True
+    bitmap = np.packbits(known, bitorder="little")
     sizes = [r["size"] for r in pieces.select("size").distinct().collect()]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(bitmap).astype(bool)
+        def known(pairs: np.ndarray) -> np.ndarray:
+            place = pairs % bits
+            return (bitmap[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
+
         parts = ((batch["doc_id"], part) for batch in batches for part in _with_offsets(batch["text"]))
         for all_ids, (skipped, texts) in parts:
             words = find_words(texts)
             hashes, first, ids = words.hashes(), words.first, all_ids.slice(skipped, len(texts)).to_numpy()
-            if len(hashes) < MIN_WORDS:
+            if not len(hashes):
                 continue
-            hits = np.concatenate([[0], np.cumsum(known[_pairs(hashes)])])
+            hits = np.concatenate([[0], np.cumsum(known(_pairs(hashes[:-1], hashes[1:])))])
             owner = np.repeat(np.arange(len(ids)), np.diff(first))
             for size in sizes:
                 start = np.arange(len(hashes) - size + 1)
                 needed = size - 1 - 2 * (_longest(size) // SHARE)
-                start = start[(hits[size - 1 :] - hits[: len(hits) - size + 1])[: len(start)] >= needed]
+                if size == 1:
+                    start = start[known(_pairs(hashes, hashes))]
+                else:
+                    start = start[(hits[size - 1 :] - hits[: len(hits) - size + 1])[: len(start)] >= needed]
                 start = start[owner[start] == owner[start + size - 1]]
                 for at in np.array_split(start, len(start) // 4096 + 1):
                     if len(at):
-                        keys = trace_keys(hashes[at[:, None] + np.arange(size)], repeats())
+                        keys = _keys(hashes[at[:, None] + np.arange(size)])
                         yield pa.record_batch(
                             {
                                 "doc_id": ids[owner[at]],
                                 "first_word": at - first[owner[at]],
                                 "size": np.full(len(at), size, np.int32),
-                                "keys": pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
+                                "keys": pa.array(list(keys), pa.list_(pa.int64())),
                             }
                         )
 
@@ -254,9 +275,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no item of ``benchmark`` is found."""
-    found = find_benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The rows of ``docs`` in which no item of ``benchmark`` is found.
+
+    Items of fewer than ``min_words`` words are left out: documents hold them by chance. Rows
+    without a doc_id or text stay.
+    """
+    words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
+    found = find_benchmark_passages(docs, benchmark.filter(words >= min_words)).select(F.col("doc_id").alias("leaking_id")).distinct()
     return docs.join(found, docs["doc_id"] == found["leaking_id"], "left_anti")
 
 

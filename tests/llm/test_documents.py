@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from rodovia.llm.decontamination import find_benchmark_passages
+import corpus_pipeline
+from rodovia.llm.decontamination import drop_contaminated, find_benchmark_passages
 from rodovia.llm.jaccard import drop_near_duplicates, near_duplicate_components
 from rodovia.llm.lines import drop_common_lines
 from rodovia.llm.packing import pack_documents
@@ -151,6 +152,28 @@ def test_long_benchmark_items_are_found_at_the_greatest_number_of_edits(spark):
     assert all(r["edits"] <= len(items[r["item_id"]]) // 5 for r in found)
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = [(1, "Zeta"), (2, "alpha beta"), (3, "one two three four"), (4, None), (5, " ")]
+    docs = [(1, "x zeta y"), (2, "alpha  Beta"), (3, "beta alpha zetas"), (4, "one two three five four"), (5, "a one two three four"), (6, "Zeta")]
+    docs, items = spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"], r["first_word"]) for r in find_benchmark_passages(docs, items).collect()}
+    assert found == {(1, 1, 1), (6, 1, 0), (2, 2, 0), (5, 3, 1)}
+    assert drop_contaminated(docs, items).count() == 6
+    assert {r["doc_id"] for r in drop_contaminated(docs, items, min_words=2).collect()} == {1, 3, 4, 6}
+
+
+def test_all_stages_of_the_pipeline(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    left = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before, left = left, stage(spark, left, folder).checkpoint()
+        assert left.columns == docs.columns, name
+        assert 0 < left.count() <= before.count(), name
+    packed = corpus_pipeline.run(spark, folder).select("doc_id").distinct()
+    assert sorted(packed.collect()) == sorted(left.select("doc_id").collect())
+
+
 def test_packed_pieces_make_up_every_document_without_padding(spark):
     rng = random.Random(11)
     texts = [None, "", "é x  y", "word " * 9000, *(" ".join(_prose(rng, rng.randrange(400))) for _ in range(200))]
