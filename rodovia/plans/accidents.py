@@ -184,10 +184,13 @@ def silver(bronze: DataFrame) -> DataFrame:
     return enrich(apply_types(clean(bronze)))
 
 
-def rejected(bronze: DataFrame) -> DataFrame:
-    """Bronze rows that silver leaves out, whole, with the names of their NULL columns in ``motivos``."""
-    reasons = F.array_sort(null_columns(bronze.columns))
-    return bronze.where(~all_present(bronze.columns)).withColumn("motivos", reasons)
+def rejected(bronze: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Bronze rows that silver leaves out, whole, with the names of their NULL columns in ``motivos``.
+
+    Columns in ``extra`` are kept, but may be NULL.
+    """
+    needed = [c for c in bronze.columns if c not in extra]
+    return bronze.where(~all_present(needed)).withColumn("motivos", F.array_sort(null_columns(needed)))
 
 
 def accidents_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
