@@ -228,7 +228,7 @@ def _merged(table: pa.Table, min_count: int) -> tuple[list[pa.RecordBatch], pa.T
                 "text": pa.nulls(len(sums), pa.string()), "found": sums["found_sum"], "extended": none,
             }
         ),
-    ]
+    ]
     shorter = table.select(["home", "word", "lang", "text"]).take(pa.array(head))
     for name, values, kind in (("next", w2, pa.int64()), ("after", w3, pa.int64()), ("found", found, pa.int64())):
         shorter = shorter.append_column(name, _lists(values, begins, kind))

@@ -177,7 +177,7 @@ def _links_between_groups(buckets: DataFrame, first_links: DataFrame, sets: Data
             "key", "rep", "component", F.lit(is_left).alias("is_left"),
             F.pmod(F.xxhash64("rep"), own).cast("int").alias(mine),
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(theirs),
-        )
+        )
 
     tiles = side(rows.filter(outside), True, "lefts", "rights").unionByName(side(rows, False, "rights", "lefts"))
     return tiles.join(sets, "rep").groupBy("key", "i", "j").applyInArrow(_tile_links, "a bigint, b bigint")
