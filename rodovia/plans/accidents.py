@@ -223,21 +223,17 @@ class PipelineRun:
     metrics: dict
 
 
-def bronze_to_silver_layer(
-    spark: SparkSession,
-    bronze_path: str,
-    silver_path: str,
-    raw_columns: Sequence[str] = RAW_COLUMNS,
+def write_silver_layer(
+    bronze: DataFrame, silver_path: str, raw_columns: Sequence[str] = RAW_COLUMNS
 ) -> tuple[DataFrame, dict]:
-    """Read a bronze layer with its known schema and write the silver layer.
+    """Write the silver layer of stored bronze rows; returns it as stored, with its counts.
 
     Silver is Snappy Parquet partitioned by year and replaces the whole
     table. The count of ``NA`` labels left after the fill must be 0; it is
     read back from the written table, where the label filter is pushed into
     the Parquet scan and only that one column is read.
     """
-    check_not_inside(silver_path, [bronze_path])
-    bronze = read_layer(spark, bronze_path, bronze_schema(raw_columns), require_complete=True)
+    spark = bronze.sparkSession
     write_partitioned(silver(bronze), silver_path, SILVER_KEYS, compression="snappy")
     published = read_layer(spark, silver_path, silver_schema(raw_columns), require_complete=True)
     na_left = published.where(qcol(LABEL_COLUMN) == F.lit(NA)).count()
@@ -248,6 +244,18 @@ def bronze_to_silver_layer(
     return published, metrics
 
 
+def bronze_to_silver_layer(
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    raw_columns: Sequence[str] = RAW_COLUMNS,
+) -> tuple[DataFrame, dict]:
+    """Read a bronze layer with its known schema and write the silver layer."""
+    check_not_inside(silver_path, [bronze_path])
+    bronze = read_layer(spark, bronze_path, bronze_schema(raw_columns), require_complete=True)
+    return write_silver_layer(bronze, silver_path, raw_columns)
+
+
 def run_pipeline(
     spark: SparkSession,
     raw: DataFrame,
@@ -270,8 +278,9 @@ def run_pipeline(
     quarantine_path = layer_path(lake_root, "quarantine", table)
     check_not_inside(bronze_path, sources)
     write_partitioned(to_bronze(raw), bronze_path, BRONZE_KEYS)
-    published, metrics = bronze_to_silver_layer(spark, bronze_path, silver_path, raw.columns)
+    # Read once for both tables: listing the many partition folders takes as long as a small load.
     bronze = read_layer(spark, bronze_path, bronze_schema(raw.columns), require_complete=True)
+    published, metrics = write_silver_layer(bronze, silver_path, raw.columns)
     write_partitioned(rejected(bronze), quarantine_path, ())
     return PipelineRun(bronze_path, silver_path, quarantine_path, published, metrics)
 
