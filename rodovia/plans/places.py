@@ -44,7 +44,8 @@ def followers(
 
     ``rows`` are silver rows with ``metro``. An accident is a distinct combination of id, state,
     highway, metre and time. ``anteriores`` counts those it follows, and ``id_anterior`` is the
-    latest of them, of several the lowest id.
+    latest of them, of several the lowest id. The join is a merge join: earlier accidents come
+    several times, which Spark's estimate of their size leaves out, so it might broadcast them.
     """
     key = ["id", "UF", "br", "metro", "data_horario"]
     accidents = rows.select(*key).dropna().distinct()
@@ -57,7 +58,7 @@ def followers(
     gap = F.col("t") - F.col("t0")
     near = (F.abs(F.col("metro") - F.col("m0")) <= metres) & (gap > 0) & (gap <= seconds) & (F.col("id") != F.col("id0"))
     return (
-        later.join(earlier, ["UF", "br", "s", "p"])
+        later.join(earlier.hint("merge"), ["UF", "br", "s", "p"])
         .where(near)
         .groupBy(*key)
         .agg(F.count("*").alias("anteriores"), F.max_by("id0", F.struct("t0", -F.col("id0").cast("bigint"))).alias("id_anterior"))
@@ -82,7 +83,7 @@ def repair_coordinates(rows: DataFrame, metres: int = REPAIR_METRES) -> DataFram
     )
     wanted = placed.where(~sound).select(*key).distinct().select(*key, _stretches(metres, 0).alias("s"))
     away = F.abs(F.col("metro") - F.col("m0"))
-    nearest = wanted.join(known, ["UF", "br", "s"]).where(away <= metres).groupBy(*key).agg(F.min(F.struct(away, "m0", "c")).alias("n"))
+    nearest = wanted.join(known.hint("merge"), ["UF", "br", "s"]).where(away <= metres).groupBy(*key).agg(F.min(F.struct(away, "m0", "c")).alias("n"))
     found = rows.join(nearest, key, "left")
     new = {c: F.when(sound, F.col(c)).otherwise(F.col(f"n.c.{c}")).alias(c) for c in ("latitude", "longitude")}
     source = F.when(sound, GIVEN).when(F.col("n").isNotNull(), ESTIMATED).otherwise(MISSING)
