@@ -1,8 +1,11 @@
-"""Plans that must not depend on how small Spark takes a table to be."""
+"""Plans that must not depend on how small Spark takes a table to be, or on its number of columns."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from rodovia.plans.places import followers
+from rodovia.plans.rows import type_profile
 
 
 def _plan(df) -> str:
@@ -16,3 +19,10 @@ def test_earlier_accidents_are_not_broadcast(spark):
     found = followers(rows)
     assert "Broadcast" not in _plan(found)
     assert {r["id"]: r["anteriores"] for r in found.collect()} == {i: i for i in range(1, 10)}
+
+
+def test_type_tests_stand_in_the_plan_once_for_all_columns(spark):
+    wide = spark.range(3).select(*[F.col("id").cast("string").alias(f"c{i}") for i in range(20)])
+    assert _plan(type_profile(wide)).count("RLIKE") <= 2 * _plan(type_profile(wide.select("c0"))).count("RLIKE")
+    assert {tuple(r)[1:] for r in type_profile(wide).collect()} == {(3, 3, 3, 0, 0, "int")}
+    assert {tuple(r)[1:] for r in type_profile(wide.limit(0)).collect()} == {(0, 0, 0, 0, 0, "string")}
