@@ -5,7 +5,7 @@ import tempfile
 import time
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -36,3 +36,26 @@ def data_root() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture()
+def written_plans(monkeypatch) -> list[tuple[str, str]]:
+    """(path, physical plan) of each Parquet table that the test writes."""
+    found, parquet = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        found.append((path, self._df._jdf.queryExecution().executedPlan().toString()))
+        return parquet(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return found
+
+
+@pytest.fixture()
+def no_small_tables(spark):
+    """Spark takes no table for small enough to broadcast by itself, as with large inputs."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
