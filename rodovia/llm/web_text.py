@@ -1,21 +1,22 @@
 """The main text of web pages.
 
-Where a page marks its article, that is the text. Other pages lose what their host's pages
-repeat: words of a host's pages are put in one stream, whose suffixes are sorted by their
-first words, and runs found on several different pages are taken out. Where a host has more
-pages than one task can hold, Spark counts the pages of each run instead, with equal results.
+Words of a host's pages are put in one stream, whose suffixes are sorted by their first words,
+and runs that the host repeats are taken out. Where a page marks its article, only that is
+read, and as articles quote and copy each other, a run must stand in most articles of the host
+to go. From other pages goes what several different pages hold. Where a host has more pages
+than one task can hold, Spark counts the pages of runs instead, with equal results.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html import unescape
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rodovia.llm.frames import PAGES, identity
@@ -136,12 +137,12 @@ def _read_blocks(html: str, aside: set[str]) -> list[str]:
     return _main_blocks(blocks)
 
 
-def repeated_words(words: np.ndarray, page: np.ndarray) -> np.ndarray:
-    """Which of the words stand in a run of ``RUN`` words that ``REPEATS`` different pages have.
+def run_pages(words: np.ndarray, page: np.ndarray) -> np.ndarray:
+    """How many different pages hold the run of ``RUN`` words that begins at each word.
 
     ``words`` are hashes of all pages' words in a row and ``page`` the page of each. Suffixes
     are ranked by their first word, then two, four and so on, up to the length of a run. A
-    rank includes the end of the page, so that no run goes beyond it.
+    rank includes the end of the page, so that no run goes beyond it; where one would, 0 is given.
     """
     n = len(words)
     rank = np.unique(words, return_inverse=True)[1].astype(np.int64) + 1
@@ -155,7 +156,12 @@ def repeated_words(words: np.ndarray, page: np.ndarray) -> np.ndarray:
         length += step
     pairs = np.unique(np.stack([rank[rank > 0], page[rank > 0]]), axis=1)
     pages = np.bincount(pairs[0], minlength=int(rank.max(initial=0)) + 1)
-    return _in_runs((pages[rank] >= REPEATS) & (rank > 0))
+    return np.where(rank > 0, pages[rank], 0)
+
+
+def repeated_words(words: np.ndarray, page: np.ndarray) -> np.ndarray:
+    """Which of the words stand in a run of ``RUN`` words that ``REPEATS`` different pages have."""
+    return _in_runs(run_pages(words, page) >= REPEATS)
 
 
 def _in_runs(begins: np.ndarray) -> np.ndarray:
@@ -186,20 +192,57 @@ def _unique_text(page: list[list[str]], gone: Iterator[bool]) -> str:
     return "\n".join(filter(None, [_unique_part(block, [next(gone) for _ in block]) for block in page]))
 
 
-def _without_repeats(table: pa.Table) -> pa.Table:
-    """Pages of one host without the words that they repeat; equal pages count as one."""
-    table = table.combine_chunks()
-    pages = [_block_words(text) for text in table["text"].to_pylist()]
+def _word_stream(texts: list[str]) -> tuple[list[list[list[str]]], list[int], np.ndarray, np.ndarray]:
+    """The different texts as blocks of words, the number of each text, and hash and text of all their words."""
     same: dict[str, int] = {}
-    number = [same.setdefault(text, len(same)) for text in table["text"].to_pylist()]
-    first = {n: i for i, n in reversed(list(enumerate(number)))}
-    different = [pages[first[n]] for n in range(len(same))]
+    number = [same.setdefault(text, len(same)) for text in texts]
+    different = [_block_words(text) for text in same]
     stream = [word for page in different for block in page for word in block]
     owner = np.repeat(np.arange(len(different)), [sum(map(len, page)) for page in different])
-    hashes = find_words(pa.array(stream, pa.string())).hashes()
-    gone = iter(repeated_words(hashes, owner).tolist() if stream else [])
+    return different, number, find_words(pa.array(stream, pa.string())).hashes(), owner
+
+
+def _with_texts(table: pa.Table, texts: list[str]) -> pa.Table:
+    return table.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _without_repeats(table: pa.Table) -> pa.Table:
+    """Pages of one host without the words that they repeat; equal pages count as one."""
+    different, number, hashes, owner = _word_stream(table["text"].to_pylist())
+    gone = iter(repeated_words(hashes, owner).tolist() if len(hashes) else [])
     kept = [_unique_text(page, gone) for page in different]
-    return table.select(["page_id", "url"]).append_column("text", pa.array([kept[n] for n in number], pa.string()))
+    return _with_texts(table, [kept[n] for n in number])
+
+
+def _own_text(article: list[list[str]], gone: np.ndarray) -> str:
+    """An article without the words that are ``gone``. One that mostly consists of them is a copy and stays whole."""
+    return _unique_text(article, iter((gone & (2 * np.count_nonzero(gone) <= len(gone))).tolist()))
+
+
+def _without_site_text(table: pa.Table) -> pa.Table:
+    """Articles of one host without the words that stand in most of them; equal articles count as one."""
+    different, number, hashes, owner = _word_stream(table["text"].to_pylist())
+    least = max(REPEATS, len(different) // 2 + 1)
+    gone = _in_runs(run_pages(hashes, owner) >= least) if len(hashes) else np.zeros(0, bool)
+    at = np.searchsorted(owner, np.arange(len(different) + 1))
+    kept = [_own_text(page, gone[a:b]) for page, a, b in zip(different, at[:-1], at[1:])]
+    return _with_texts(table, [kept[n] for n in number])
+
+
+def _common_runs(table: pa.Table) -> pa.Table:
+    """(host, run): hashes of the runs that stand in most articles of this part of a host."""
+    different, _, hashes, owner = _word_stream(table["text"].to_pylist())
+    common = 2 * run_pages(hashes, owner) > len(different) if len(hashes) else np.zeros(0, bool)
+    runs = np.unique(run_hashes(hashes, RUN)[common]).view(np.int64)
+    return pa.table({"host": pa.array([table["host"][0].as_py()] * len(runs), pa.string()), "run": pa.array(runs, pa.int64())})
+
+
+def _begins(text: str, runs: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of a text, and which of them are among ``runs``."""
+    found = run_hashes(find_words(pa.array([text])).hashes(), RUN)
+    begins = np.isin(found, runs.values.to_numpy().view(np.uint64))
+    begins[max(0, len(begins) - RUN + 1) :] = False
+    return found, begins
 
 
 def _without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
@@ -207,10 +250,7 @@ def _without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
     kept = []
     for text, gone in zip(texts.to_pylist(), runs):
         if gone.is_valid:
-            found = run_hashes(find_words(pa.array([text])).hashes(), RUN)
-            begins = np.isin(found, gone.values.to_numpy().view(np.uint64))
-            begins[max(0, len(begins) - RUN + 1) :] = False
-            text = _unique_text(_block_words(text), iter(_in_runs(begins).tolist()))
+            text = _unique_text(_block_words(text), iter(_in_runs(_begins(text, gone)[1]).tolist()))
         kept.append(text)
     return pa.array(kept, pa.string())
 
@@ -233,24 +273,72 @@ def _without_counted_repeats(pages: DataFrame) -> DataFrame:
     return pages.join(gone, ["host", "t1", "t2"], "left").select("page_id", "url", kept.alias("text"))
 
 
+def _held_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    """Which of the ``runs`` each text holds."""
+    held = [np.unique(found[begins]).view(np.int64) for found, begins in map(_begins, texts.to_pylist(), runs)]
+    return pa.array(held, pa.list_(pa.int64()))
+
+
+def _own_texts(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    """Each article without the words of its host's ``runs``."""
+    pairs = zip(texts.to_pylist(), runs)
+    return pa.array(
+        [_own_text(_block_words(t), _in_runs(_begins(t, gone)[1])) if gone.is_valid else t for t, gone in pairs], pa.string()
+    )
+
+
+def _without_counted_site_text(articles: DataFrame) -> DataFrame:
+    """As ``_without_site_text``, for hosts of any size: (page_id, url, text) of ``articles``, which also have host and parts.
+
+    What stands in most articles of a host stands in most articles of one of its parts at least.
+    Each part is searched by one task, and only what is found there is counted over the host.
+    """
+    t1, t2 = identity(F.col("text"))
+    articles = articles.select("page_id", "url", "host", "text", "parts", t1.alias("t1"), t2.alias("t2"))
+    parts = articles.select("host", "text", F.pmod("t1", "parts").alias("part")).groupBy("host", "part")
+    found = parts.applyInArrow(_common_runs, "host string, run bigint").groupBy("host").agg(F.collect_set("run").alias("runs"))
+    held = articles.join(F.broadcast(found), "host").select("host", "t1", "t2", F.arrow_udf(_held_runs, "array<bigint>")("text", "runs").alias("runs"))
+    # Each different article counts once for each run that it holds, and once for the host, as NULL.
+    each = F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "runs")).alias("run")
+    counts = held.dropDuplicates(["host", "t1", "t2"]).select("host", each).groupBy("host", "run").agg(F.count("*").alias("n"))
+    total = F.max(F.when(F.col("run").isNull(), F.col("n"))).over(Window.partitionBy("host"))
+    common = counts.withColumn("total", total).filter("run IS NOT NULL AND 2 * n > total").filter(F.col("n") >= REPEATS)
+    common = common.groupBy("host").agg(F.collect_list("run").alias("runs"))
+    own = F.arrow_udf(_own_texts, "string")("text", "runs")
+    return articles.join(F.broadcast(common), "host", "left").select("page_id", "url", own.alias("text"))
+
+
+def _article_texts(pages: DataFrame, read: Callable[[str], Column]) -> DataFrame:
+    """(page_id, url, text) of ``pages`` (page_id, url, html) that mark their article."""
+    pages = pages.withColumn("host", url_host(F.col("url")))
+    parts = F.ceil(F.greatest(F.count("*") / GROUP_PAGES, F.sum(F.octet_length("html")) / GROUP_BYTES))
+    large = pages.groupBy("host").agg(parts.alias("parts")).filter("parts > 1")  # far fewer rows than pages
+    pages = pages.join(F.broadcast(large), "host", "left")
+    small = pages.filter("parts IS NULL").select("host", "page_id", "url", read("html").alias("text")).groupBy("host")
+    return small.applyInArrow(_without_site_text, "page_id bigint, url string, text string").unionByName(
+        _without_counted_site_text(pages.filter("parts IS NOT NULL").withColumn("text", read("html")))
+    )
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for each row of ``pages`` (page_id, url, html).
 
     The text has one line for each block, with single spaces between words. It is empty if
     there is none or the html is null. Rows with equal ids are read one by one. What a host
-    repeats is counted over all its pages, however many it has.
+    repeats is counted over all its pages, however many it has: of pages that mark their
+    article over these, of others over the others.
     """
     read = F.arrow_udf(lambda html: pa.array(["\n".join(text_blocks(h.as_py() or "")) for h in html], pa.string()), "string")
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html")
     marked = F.coalesce(F.col("html").rlike(MARKED), F.lit(True))
-    whole = pages.filter(marked).select("page_id", "url", read("html").alias("text"))
+    articles = _article_texts(pages.filter(marked), read)
     other = pages.filter(~marked).select("page_id", "url", read("html").alias("text"), url_host(F.col("url")).alias("host"))
     other = other.checkpoint()
     is_large = (F.count("*") > GROUP_PAGES) | (F.sum(F.octet_length("text")) > GROUP_BYTES)
     large = other.groupBy("host").agg(is_large.alias("large")).filter("large").select("host")
     small = other.join(large, "host", "left_anti").select("host", "page_id", "url", "text").groupBy("host")
     return (
-        whole.unionByName(small.applyInArrow(_without_repeats, "page_id bigint, url string, text string"))
+        articles.unionByName(small.applyInArrow(_without_repeats, "page_id bigint, url string, text string"))
         .unionByName(_without_counted_repeats(other.join(large, "host", "left_semi")))
     )
 

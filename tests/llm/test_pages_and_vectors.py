@@ -66,6 +66,23 @@ def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     assert found == {**{i: f"page {i} says something" for i in range(5)}, 9: "", 10: "", 11: notice}
 
 
+@pytest.mark.parametrize("group_pages", [1024, 2])
+def test_articles_lose_what_stands_in_most_of_their_host(spark, monkeypatch, group_pages):
+    monkeypatch.setattr("rodovia.llm.web_text.GROUP_PAGES", group_pages)
+    # Made-up pages: all articles hold a notice, four quote one text, and another host holds near copies only.
+    notice = "Read our terms of use before you copy anything here"
+    quote = "so it was said by many people in the old town"
+    own = {i: " ".join(f"p{i}w{j}" for j in range(30)) for i in range(10)}
+    rows = [(i, f"http://h.example/{i}", f"<article><p>{own[i]}</p><p>{quote if i < 4 else i}</p><p>{notice}</p></article>") for i in own]
+    rows += [(10 + i, f"http://copies.example/{i}", f"<article>{own[0]} {i}</article>") for i in range(5)] + [(20, None, None)]
+    found = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {
+        **{i: f"{own[i]}\n{quote if i < 4 else i}" for i in own},
+        **{10 + i: f"{own[0]} {i}" for i in range(5)},
+        20: "",
+    }
+
+
 def test_a_large_host_loses_what_a_few_of_its_pages_repeat(spark):
     # Made-up pages: of 3000 on one host, 3 share each of 40 notices and 2 share each of 40 others.
     notices = [" ".join(f"n{k}w{j}" for j in range(10)) for k in range(80)]
